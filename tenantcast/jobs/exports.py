@@ -1,0 +1,47 @@
+"""Jobs for the export datasets (layouts and daily snapshots)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tenantcast.jobs import DEFAULT_AS_OF
+from tenantcast.plans import exports as plans
+from tenantcast.sources.tables import read_table
+
+
+def prospects_layout(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                     vendor_label: str = plans.PRIMARY_VENDOR_LABEL) -> DataFrame:
+    return plans.prospects_layout(read_table(spark, source_dir, "prospects"), as_of, vendor_label)
+
+
+def alt_prospects_layout(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                         vendor_label: str = plans.ALT_VENDOR_LABEL) -> DataFrame:
+    return plans.alt_prospects_layout(read_table(spark, source_dir, "prospects_alt"), as_of, vendor_label)
+
+
+def vendor_customers_layout(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                            vendor_label: str = plans.PRIMARY_VENDOR_LABEL) -> DataFrame:
+    return plans.vendor_customers_layout(read_table(spark, source_dir, "vendor_customers"), as_of,
+                                         vendor_label)
+
+
+def prospect_customer_crosswalk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                vendor_label: str = plans.PRIMARY_VENDOR_LABEL) -> DataFrame:
+    return plans.prospect_customer_crosswalk(read_table(spark, source_dir, "prospect_customer_map"),
+                                             as_of, vendor_label)
+
+
+def campaign_customer_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                               vendor_label: str = plans.CAMPAIGN_VENDOR_LABEL,
+                               tenant=None) -> DataFrame:
+    return plans.campaign_customer_snapshot(read_table(spark, source_dir, "campaign_customers"),
+                                            as_of, vendor_label, tenant)
+
+
+def mailing_list_snapshot(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                          tenant=None) -> DataFrame:
+    return plans.mailing_list_snapshot(read_table(spark, source_dir, "mailing_list"), as_of, tenant)
+
+
+def feature_signups_dump(spark: SparkSession, source_dir: str) -> DataFrame:
+    return plans.feature_signups_dump(read_table(spark, source_dir, "feature_signups"))
