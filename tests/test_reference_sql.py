@@ -1,0 +1,35 @@
+"""Each query with a SQL statement of its result must return the same rows."""
+
+import pytest
+
+from tenantcast.jobs import exports, loads, quality, subscriptions, vendor
+from tenantcast.plans.reference_sql import available, reference_sql
+from tests.compare import assert_same_rows, duck
+from tests.conftest import data_dir
+
+JOBS = {}
+for module in (exports, loads, subscriptions, vendor, quality):
+    for name in dir(module):
+        fn = getattr(module, name)
+        if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
+            JOBS[name] = fn
+
+
+@pytest.mark.parametrize("name", available())
+@pytest.mark.parametrize("sf", ["sf0.01"])
+def test_matches_reference_sql(spark, name, sf):
+    source = data_dir(sf)
+    result = JOBS[name](spark, source)
+    cols, rows = duck(source, reference_sql(name))
+    assert_same_rows(result, cols, rows)
+
+
+@pytest.mark.parametrize("name", ["subscriber_summary", "referral_fee_summary", "subscriber_status",
+                                  "campaign_customer_snapshot", "mailing_list_changes",
+                                  "campaign_customer_history", "monthly_payment_totals",
+                                  "alt_prospects_layout", "prospects_layout"])
+def test_odd_tables(spark, name):
+    source = data_dir("odd")
+    result = JOBS[name](spark, source)
+    cols, rows = duck(source, reference_sql(name))
+    assert_same_rows(result, cols, rows)
