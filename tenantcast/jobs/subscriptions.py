@@ -57,3 +57,15 @@ def active_unpaid_subscriptions(spark: SparkSession, source_dir: str, as_of=DEFA
 def unknown_provider_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     subs, providers, _ = _inputs(spark, source_dir)
     return plans.unknown_provider_subscriptions(subs, providers)
+
+
+# Month range the backfill covers when a caller names none.
+DEFAULT_FIRST_MONTH = "2019-01"
+DEFAULT_LAST_MONTH = "2026-12"
+
+
+def monthly_subscriber_counts_history(spark: SparkSession, source_dir: str,
+                                      first_month: str = DEFAULT_FIRST_MONTH,
+                                      last_month: str = DEFAULT_LAST_MONTH) -> DataFrame:
+    from tenantcast.plans.backfill import monthly_subscriber_counts_history as backfill
+    return backfill(*_inputs(spark, source_dir), first_month, last_month)

@@ -12,6 +12,7 @@ from string import Template
 
 from tenantcast.functions.clock import RunClock
 from tenantcast.jobs import DEFAULT_AS_OF, DEFAULT_PROVIDER
+from tenantcast.jobs.subscriptions import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
 from tenantcast.plans.exports import ALT_VENDOR_LABEL, CAMPAIGN_VENDOR_LABEL, PRIMARY_VENDOR_LABEL
 
 # Vendor label each layout query writes by default.
@@ -21,13 +22,19 @@ VENDOR_LABELS = {
 }
 
 
+def _months_between(first: str, last: str) -> int:
+    (y0, m0), (y1, m1) = (map(int, first.split("-")), map(int, last.split("-")))
+    return (y1 * 12 + m1) - (y0 * 12 + m0) + 1
+
+
 def available() -> list[str]:
     folder = resources.files("tenantcast.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(name: str, as_of=DEFAULT_AS_OF, vendor_label: str | None = None,
-                  provider: str = DEFAULT_PROVIDER) -> str:
+                  provider: str = DEFAULT_PROVIDER, first_month: str = DEFAULT_FIRST_MONTH,
+                  last_month: str = DEFAULT_LAST_MONTH) -> str:
     clock = RunClock.of(as_of)
     text = (resources.files("tenantcast.plans") / "sql" / f"{name}.sql").read_text()
     values = {
@@ -38,5 +45,7 @@ def reference_sql(name: str, as_of=DEFAULT_AS_OF, vendor_label: str | None = Non
         "month_end": clock.month_end.isoformat(),
         "vendor_label": vendor_label or VENDOR_LABELS.get(name, PRIMARY_VENDOR_LABEL),
         "provider": provider.replace("'", "''"),
+        "first_month": first_month,
+        "month_count": str(_months_between(first_month, last_month)),
     }
     return Template(text).substitute(values)

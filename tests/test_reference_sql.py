@@ -27,7 +27,8 @@ def test_matches_reference_sql(spark, name, sf):
 @pytest.mark.parametrize("name", ["subscriber_summary", "referral_fee_summary", "subscriber_status",
                                   "campaign_customer_snapshot", "mailing_list_changes",
                                   "campaign_customer_history", "monthly_payment_totals",
-                                  "alt_prospects_layout", "prospects_layout"])
+                                  "alt_prospects_layout", "prospects_layout",
+                                  "monthly_subscriber_counts_history"])
 def test_odd_tables(spark, name):
     source = data_dir("odd")
     result = JOBS[name](spark, source)
