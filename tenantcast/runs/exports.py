@@ -1,0 +1,108 @@
+"""Producing, publishing and reporting routed exports.
+
+For every (export key, step) that has requests, the dataset is computed once
+for all requesting tenants (a left-semi join on the requested tenants),
+rendered as delimited lines and published per tenant. Steps run in order; a
+tenant whose step fails or is empty skips its later steps, and its earlier
+files stay. An outcome row records what happened to each request and step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tenantcast.plans import exports as layouts
+from tenantcast.plans import subscriptions as reports
+from tenantcast.runs.routing import ALL_TENANT_DATASETS
+from tenantcast.sources.publish import publish_lines
+from tenantcast.sources.tables import read_table
+
+OUTCOME_SCHEMA = ("event_id bigint, record int, tenant_id bigint, export_key string, step int, "
+                  "export_name string, destination string, status string, error string")
+ALL_TENANTS = -1
+
+
+def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str) -> dict[str, Callable]:
+    """Dataset name -> function of the vendor label returning the full dataset."""
+    def t(name):
+        return read_table(spark, source_dir, name)
+
+    return {
+        "prospects_layout": lambda v: layouts.prospects_layout(t("prospects"), as_of, v),
+        "alt_prospects_layout": lambda v: layouts.alt_prospects_layout(t("prospects_alt"), as_of, v),
+        "vendor_customers_layout": lambda v: layouts.vendor_customers_layout(t("vendor_customers"), as_of, v),
+        "prospect_customer_crosswalk": lambda v: layouts.prospect_customer_crosswalk(
+            t("prospect_customer_map"), as_of, v),
+        "campaign_customer_snapshot": lambda v: layouts.campaign_customer_snapshot(
+            t("campaign_customers"), as_of, v),
+        "mailing_list_snapshot": lambda v: layouts.mailing_list_snapshot(t("mailing_list"), as_of),
+        "feature_signups_dump": lambda v: layouts.feature_signups_dump(t("feature_signups")),
+        "subscriber_summary": lambda v: reports.subscriber_summary(
+            t("subscriptions"), t("providers"), t("payments"), as_of),
+        "referral_fee_summary": lambda v: reports.referral_fee_summary(
+            t("subscriptions"), t("providers"), t("payments"), as_of),
+        "subscriber_status": lambda v: reports.subscriber_status(t("subscriptions"), t("providers"), provider,
+                                                                 as_of),
+    }
+
+
+def run_exports(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, staging_root: str,
+                provider: str = "Quarry Data Services") -> DataFrame:
+    """Produce and publish every routed export; return one outcome row per
+    request and step: SUCCESS, EMPTY, ERROR, SKIPPED, UNKNOWN_KEY or UNKNOWN_EVENT."""
+    routed = routed.persist()
+    builders = dataset_builders(spark, source_dir, as_of, provider)
+    outcomes = [routed.filter(F.col("route_status").isNotNull()).select(
+        "event_id", "record", "tenant_id", "export_key", "step", "export_name", "destination",
+        F.when((F.col("route_status") == "ERROR") & (F.col("step") > 1), F.lit("SKIPPED"))
+         .otherwise(F.col("route_status")).alias("status"),
+        F.when(F.col("route_status") == "UNKNOWN_KEY",
+               F.concat(F.lit("export_file_key "), F.coalesce("export_key", F.lit("None")), F.lit(" not found!")))
+         .when(F.col("route_status") == "ERROR", F.lit("no tenant in request"))
+         .cast("string").alias("error"))]
+    todo = routed.filter(F.col("route_status").isNull())
+    # The routed steps: one row per catalog entry in use, a bounded list.
+    steps = (todo.select("export_key", "step", "export_name", "vendor", "dataset").distinct()
+             .orderBy("export_key", "step").collect())
+    failed: dict[str, set[int]] = {}
+    for n, s in enumerate(steps):
+        requests = todo.filter((F.col("export_key") == s.export_key) & (F.col("step") == s.step))
+        skip = failed.setdefault(s.export_key, set())
+        tenants = {r.tenant_id for r in requests.select("tenant_id").distinct().collect()}
+        runnable = sorted((t for t in tenants if t not in skip), key=lambda t: (t is None, t or 0))
+        statuses: list[tuple[int, str, str | None]] = [(t, "SKIPPED", "an earlier step failed") for t in skip
+                                                       if t in tenants]
+        destinations = {r.tenant_id: r.destination for r in
+                        requests.select("tenant_id", "destination").distinct().collect()}
+        staging = f"{staging_root}/step-{n:03d}"
+        try:
+            data = builders[s.dataset](s.vendor.upper())
+            if s.dataset in ALL_TENANT_DATASETS:
+                sample_destination = next(iter(destinations.values()))
+                done = publish_lines(spark, data.withColumn("__file", F.lit(ALL_TENANTS)), staging,
+                                     lambda _: sample_destination, key="__file", columns=data.columns)
+                status = "SUCCESS" if done else "EMPTY"
+                statuses += [(t, status, None if done else "No results to export!") for t in runnable]
+            else:
+                wanted = spark.createDataFrame([(t,) for t in runnable], "tenant_id bigint")
+                chosen = data.join(wanted, "tenant_id", "left_semi")
+                done = {p.tenant_id for p in publish_lines(spark, chosen, staging,
+                                                           lambda t: destinations[t])}
+                statuses += [(t, "SUCCESS" if t in done else "EMPTY",
+                              None if t in done else "No results to export!") for t in runnable]
+        except Exception as error:  # the whole step failed for every tenant in it
+            statuses += [(t, "ERROR", str(error)[:500]) for t in runnable]
+        for t, status, _ in statuses:
+            if status != "SUCCESS":
+                skip.add(t)
+        table = spark.createDataFrame(statuses, "tenant_id bigint, status string, error string")
+        joined = requests.join(table, requests["tenant_id"].eqNullSafe(table["tenant_id"]))
+        outcomes.append(joined.select(
+            "event_id", "record", requests["tenant_id"], "export_key", "step", "export_name", "destination",
+            "status", "error"))
+    result = outcomes[0]
+    for part in outcomes[1:]:
+        result = result.unionByName(part)
+    return result

@@ -68,16 +68,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def publish_lines(spark: SparkSession, df: DataFrame, staging: str,
-                  destination: Callable[[int], str], one_file_per_tenant: bool = True) -> list[Published]:
+                  destination: Callable[[int], str], one_file_per_tenant: bool = True,
+                  key: str = "tenant_id", columns: Sequence[str] | None = None) -> list[Published]:
     """Write ``df`` as delimited lines and move each tenant's file to ``destination(tenant)``.
 
     With ``one_file_per_tenant=False`` a tenant's rows are written by many
     tasks and published as numbered files ``<destination>.<n>``, which keeps
     a tenant holding a large share of the rows out of a single task.
     """
-    write_lines(df, staging, one_file_per_key=one_file_per_tenant)
+    write_lines(df, staging, key=key, one_file_per_key=one_file_per_tenant, columns=columns)
     published = []
-    for tenant, files in staged_tenants(spark, staging).items():
+    for tenant, files in staged_tenants(spark, staging, key).items():
         target = destination(tenant)
         if one_file_per_tenant or len(files) == 1:
             _move(spark, files[0], target)
