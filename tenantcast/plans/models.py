@@ -59,7 +59,7 @@ def conversion_pipeline(seed: int = 7) -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
         Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=onehot + imputed, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4, stepSize=0.1,
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, stepSize=0.1,
                       seed=seed),
     ])
 
