@@ -87,7 +87,8 @@ def run_exports(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
                 statuses += [(t, status, None if done else "No results to export!") for t in runnable]
             else:
                 wanted = spark.createDataFrame([(t,) for t in runnable], "tenant_id bigint")
-                chosen = data.join(wanted, "tenant_id", "left_semi")
+                # a join on a named column moves it first; keep the layout's order
+                chosen = data.join(wanted, "tenant_id", "left_semi").select(*data.columns)
                 done = {p.tenant_id for p in publish_lines(spark, chosen, staging,
                                                            lambda t: destinations[t])}
                 statuses += [(t, "SUCCESS" if t in done else "EMPTY",
