@@ -91,3 +91,8 @@ class RunClock:
     def in_month(self, day: Column) -> Column:
         """True when a date falls in the current calendar month."""
         return (day >= F.lit(self.month_start)) & (day < F.lit(self.next_month_start))
+
+
+def run_stamp(as_of) -> RunClock:
+    """The run's clock, read once: instant, today, month bounds and month end."""
+    return RunClock.of(as_of)

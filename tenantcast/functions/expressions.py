@@ -105,6 +105,17 @@ def year_month(text) -> Column:
             .cast("string"))
 
 
+def date_parts(c) -> Column:
+    """The date, year and month of a date or timestamp, as a struct."""
+    c = _col(c)
+    return F.struct(F.to_date(c).alias("date"), F.year(c).alias("year"), F.month(c).alias("month"))
+
+
+def month_end(c) -> Column:
+    """Last day of the month of a date: the report period and path segment."""
+    return F.last_day(_col(c))
+
+
 def iso_date(c) -> Column:
     """A date or timestamp as 'yyyy-MM-dd' text."""
     return F.date_format(_col(c), "yyyy-MM-dd")

@@ -9,7 +9,7 @@ from tenantcast.operators.sampling import sample_per_group
 from tenantcast.plans import exports as plans
 from tenantcast.session import new_work_dir
 from tenantcast.sources.delimited import delimited_lines as render_lines, read_lines
-from tenantcast.sources.publish import publish_lines, template_path
+from tenantcast.sources.publish import publish_partitioned, template_path
 from tenantcast.sources.tables import read_table
 
 # Where a tenant's customer export lives below an output root, and its file name.
@@ -43,7 +43,7 @@ def delimited_round_trip(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     the published files back with the layout's all-text schema."""
     root = output_root or new_work_dir(spark, "customer_exports")
     layout = _layout(spark, source_dir, as_of, vendor_label)
-    publish_lines(spark, layout, f"{root}/_staging", _destination(root, as_of, vendor_label.lower(),
+    publish_partitioned(spark, layout, f"{root}/_staging", _destination(root, as_of, vendor_label.lower(),
                                                                   CUSTOMER_EXPORT_FILE))
     return read_lines(spark, f"{root}/archive", layout.columns, CUSTOMER_EXPORT_FILE)
 
@@ -56,6 +56,6 @@ def sampled_tenant_preview(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     layout = _layout(spark, source_dir, as_of, vendor_label)
     sample = sample_per_group(layout, ["tenant_id"], k, seed)
     root = output_root or new_work_dir(spark, "customer_exports")
-    publish_lines(spark, sample, f"{root}/_staging_preview",
+    publish_partitioned(spark, sample, f"{root}/_staging_preview",
                   _destination(root, as_of, vendor_label.lower(), CUSTOMER_PREVIEW_FILE))
     return sample

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantcast.jobs import DEFAULT_AS_OF
-from tenantcast.runs.exports import run_exports
+from tenantcast.runs.exports import export_group
 from tenantcast.runs.routing import route_requests as route
 from tenantcast.runs.triggers import decode_triggers as decode
 from tenantcast.session import new_work_dir
@@ -28,7 +28,7 @@ def export_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     routed = route(decode_triggers(spark, source_dir).dropDuplicates(["tenant_id", "export_key", "event_id", "record"]),
                    read_table(spark, source_dir, "export_catalog"), as_of)
     routed = routed.withColumn("destination", _rooted(root))
-    outcomes = run_exports(spark, source_dir, routed, as_of, f"{root}/_staging")
+    outcomes = export_group(spark, source_dir, routed, as_of, f"{root}/_staging")
     outcomes.write.mode("overwrite").parquet(f"{root}/_outcomes")
     return spark.read.parquet(f"{root}/_outcomes")
 

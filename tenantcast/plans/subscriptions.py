@@ -39,13 +39,36 @@ def qualifying_subscriptions(subs: DataFrame, payments: DataFrame, clock: RunClo
                 .drop("__paid"))
 
 
-def with_provider(subs: DataFrame, providers: DataFrame) -> DataFrame:
-    """Inner join to providers; unknown provider ids drop out."""
+def join_providers(subs: DataFrame, providers: DataFrame) -> DataFrame:
+    """Inner equi-join to the provider table, broadcast after a size check;
+    subscriptions of unknown providers drop out."""
     prov = checked_broadcast(providers.select(
         "provider_id", "provider_reference", "provider_name", "referral_rate"))
-    return (subs.join(prov, "provider_id")
-                .withColumn("subscription_level", subscription_level("provider_name", "product_type"))
-                .withColumn("tenant_id", default_zero("tenant_id")))
+    return subs.join(prov, "provider_id")
+
+
+def paid_subscriptions(payments: DataFrame, subs: DataFrame, providers: DataFrame, as_of) -> DataFrame:
+    """Subscriptions with a qualifying payment this month, joined to their
+    provider; subscriber id and term are not checked. One row per payment."""
+    clock = RunClock.of(as_of)
+    paid = paid_in_month(payments, clock).select("subscription_id")
+    return join_providers(paid.join(subs, "subscription_id"), providers)
+
+
+def join_one_provider(subs: DataFrame, providers: DataFrame, name: str) -> DataFrame:
+    """Inner join to the providers whose name equals ``name`` ignoring case and
+    trailing spaces (several may match)."""
+    chosen = checked_broadcast(
+        providers.filter(fold_text("provider_name") == fold_text(F.lit(name)))
+                 .select("provider_id", "provider_name"))
+    return subs.join(chosen, "provider_id")
+
+
+def with_provider(subs: DataFrame, providers: DataFrame) -> DataFrame:
+    """Provider join plus the report columns: level text and tenant 0 for none."""
+    return (join_providers(subs, providers)
+            .withColumn("subscription_level", subscription_level("provider_name", "product_type"))
+            .withColumn("tenant_id", default_zero("tenant_id")))
 
 
 def _report(grouped: DataFrame, clock: RunClock, columns: list[str], true_counts: bool) -> DataFrame:
@@ -100,12 +123,8 @@ def subscriber_status(subs: DataFrame, providers: DataFrame, provider: str, as_o
     or INACTIVE. The provider name matches ignoring case and trailing spaces,
     so several providers may match. Payments play no part."""
     clock = RunClock.of(as_of)
-    chosen = checked_broadcast(
-        providers.filter(fold_text("provider_name") == fold_text(F.lit(provider)))
-                 .select("provider_id", "provider_name"))
-    return (subs.filter(non_blank("subscriber_id"))
-                .join(chosen, "provider_id")
-                .select(*_status_columns(clock)))
+    return (join_one_provider(subs.filter(non_blank("subscriber_id")), providers, provider)
+            .select(*_status_columns(clock)))
 
 
 def subscription_status_all_providers(subs: DataFrame, providers: DataFrame, as_of) -> DataFrame:

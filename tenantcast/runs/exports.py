@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tenantcast.plans import exports as layouts
 from tenantcast.plans import subscriptions as reports
 from tenantcast.runs.routing import ALL_TENANT_DATASETS
-from tenantcast.sources.publish import publish_lines
+from tenantcast.sources.publish import publish_partitioned
 from tenantcast.sources.tables import read_table
 
 OUTCOME_SCHEMA = ("event_id bigint, record int, tenant_id bigint, export_key string, step int, "
@@ -48,7 +48,7 @@ def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str)
     }
 
 
-def run_exports(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, staging_root: str,
+def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, staging_root: str,
                 provider: str = "Quarry Data Services") -> DataFrame:
     """Produce and publish every routed export; return one outcome row per
     request and step: SUCCESS, EMPTY, ERROR, SKIPPED, UNKNOWN_KEY or UNKNOWN_EVENT."""
@@ -81,7 +81,7 @@ def run_exports(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
             data = builders[s.dataset](s.vendor.upper())
             if s.dataset in ALL_TENANT_DATASETS:
                 sample_destination = next(iter(destinations.values()))
-                done = publish_lines(spark, data.withColumn("__file", F.lit(ALL_TENANTS)), staging,
+                done = publish_partitioned(spark, data.withColumn("__file", F.lit(ALL_TENANTS)), staging,
                                      lambda _: sample_destination, key="__file", columns=data.columns)
                 status = "SUCCESS" if done else "EMPTY"
                 statuses += [(t, status, None if done else "No results to export!") for t in runnable]
@@ -89,7 +89,7 @@ def run_exports(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
                 wanted = spark.createDataFrame([(t,) for t in runnable], "tenant_id bigint")
                 # a join on a named column moves it first; keep the layout's order
                 chosen = data.join(wanted, "tenant_id", "left_semi").select(*data.columns)
-                done = {p.tenant_id for p in publish_lines(spark, chosen, staging,
+                done = {p.tenant_id for p in publish_partitioned(spark, chosen, staging,
                                                            lambda t: destinations[t])}
                 statuses += [(t, "SUCCESS" if t in done else "EMPTY",
                               None if t in done else "No results to export!") for t in runnable]

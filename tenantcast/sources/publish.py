@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantcast.sources.delimited import write_lines
+from tenantcast.sources.delimited import write_delimited
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def publish_lines(spark: SparkSession, df: DataFrame, staging: str,
+def publish_partitioned(spark: SparkSession, df: DataFrame, staging: str,
                   destination: Callable[[int], str], one_file_per_tenant: bool = True,
                   key: str = "tenant_id", columns: Sequence[str] | None = None) -> list[Published]:
     """Write ``df`` as delimited lines and move each tenant's file to ``destination(tenant)``.
@@ -76,7 +76,7 @@ def publish_lines(spark: SparkSession, df: DataFrame, staging: str,
     tasks and published as numbered files ``<destination>.<n>``, which keeps
     a tenant holding a large share of the rows out of a single task.
     """
-    write_lines(df, staging, key=key, one_file_per_key=one_file_per_tenant, columns=columns)
+    write_delimited(df, staging, key=key, one_file_per_key=one_file_per_tenant, columns=columns)
     published = []
     for tenant, files in staged_tenants(spark, staging, key).items():
         target = destination(tenant)
@@ -108,5 +108,5 @@ def require_rows(counts: DataFrame, requested: DataFrame) -> DataFrame:
     return requested.select("tenant_id").distinct().join(counts, "tenant_id", "left_anti")
 
 
-__all__: Sequence[str] = ["Published", "publish_lines", "staged_tenants", "template_path",
+__all__: Sequence[str] = ["Published", "publish_partitioned", "staged_tenants", "template_path",
                           "require_rows", "tenants_with_rows", "remove_own"]

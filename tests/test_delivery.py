@@ -15,7 +15,7 @@ from tenantcast.operators.sampling import sample_per_group
 from tenantcast.plans.exports import vendor_customers_layout
 from tenantcast.runs.triggers import decode_triggers
 from tenantcast.sources.delimited import delimited_lines
-from tenantcast.sources.publish import publish_lines
+from tenantcast.sources.publish import publish_partitioned
 from tests.conftest import data_dir
 
 
@@ -65,8 +65,8 @@ def test_empty_rerun_keeps_previous_file(spark, scratch):
     def target(tenant):
         return f"{scratch}/out/{tenant}/file.txt"
 
-    publish_lines(spark, df, f"{scratch}/stage1", target)
-    publish_lines(spark, df.filter("tenant_id = 1").withColumn("v", F.lit("z")), f"{scratch}/stage2", target)
+    publish_partitioned(spark, df, f"{scratch}/stage1", target)
+    publish_partitioned(spark, df.filter("tenant_id = 1").withColumn("v", F.lit("z")), f"{scratch}/stage2", target)
     assert open(f"{scratch}/out/1/file.txt", newline="").read() == "1\x1fz\r\n"
     assert open(f"{scratch}/out/2/file.txt", newline="").read() == "2\x1fy\r\n"
     assert not os.path.exists(f"{scratch}/stage1") and not os.path.exists(f"{scratch}/stage2")
