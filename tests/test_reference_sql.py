@@ -16,21 +16,9 @@ for module in (exports, loads, subscriptions, vendor, quality):
 
 
 @pytest.mark.parametrize("name", available())
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, sf):
     source = data_dir(sf)
     result = JOBS[name](spark, source)
     cols, rows = duck(source, reference_sql(name))
     assert_same_rows(result, cols, rows)
-
-
-@pytest.mark.parametrize("name", ["subscriber_summary", "referral_fee_summary", "subscriber_status",
-                                  "campaign_customer_snapshot", "mailing_list_changes",
-                                  "campaign_customer_history", "monthly_payment_totals",
-                                  "alt_prospects_layout", "prospects_layout",
-                                  "monthly_subscriber_counts_history"])
-def test_odd_tables(spark, name):
-    source = data_dir("odd")
-    result = JOBS[name](spark, source)
-    cols, rows = duck(source, reference_sql(name))
-    assert_same_rows(result, cols, rows)
