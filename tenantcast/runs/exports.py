@@ -10,6 +10,7 @@ files stay. An outcome row records what happened to each request and step.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -48,41 +49,24 @@ def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str)
     }
 
 
-def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, staging_root: str,
-                provider: str = "Quarry Data Services") -> DataFrame:
-    """Produce and publish every routed export; return one outcome row per
-    request and step: SUCCESS, EMPTY, ERROR, SKIPPED, UNKNOWN_KEY or UNKNOWN_EVENT."""
-    routed = routed.persist()
-    builders = dataset_builders(spark, source_dir, as_of, provider)
-    outcomes = [routed.filter(F.col("route_status").isNotNull()).select(
-        "event_id", "record", "tenant_id", "export_key", "step", "export_name", "destination",
-        F.when((F.col("route_status") == "ERROR") & (F.col("step") > 1), F.lit("SKIPPED"))
-         .otherwise(F.col("route_status")).alias("status"),
-        F.when(F.col("route_status") == "UNKNOWN_KEY",
-               F.concat(F.lit("export_file_key "), F.coalesce("export_key", F.lit("None")), F.lit(" not found!")))
-         .when(F.col("route_status") == "ERROR", F.lit("no tenant in request"))
-         .cast("string").alias("error"))]
-    todo = routed.filter(F.col("route_status").isNull())
-    # The routed steps: one row per catalog entry in use, a bounded list.
-    steps = (todo.select("export_key", "step", "export_name", "vendor", "dataset").distinct()
-             .orderBy("export_key", "step").collect())
-    failed: dict[str, set[int]] = {}
+def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders: dict, staging_root: str,
+                   index: int) -> list[DataFrame]:
+    """Run one export key's steps in order; a tenant's failure skips its later steps."""
+    outcomes, skip = [], set()
     for n, s in enumerate(steps):
         requests = todo.filter((F.col("export_key") == s.export_key) & (F.col("step") == s.step))
-        skip = failed.setdefault(s.export_key, set())
-        tenants = {r.tenant_id for r in requests.select("tenant_id").distinct().collect()}
+        targets = requests.select("tenant_id", "destination").distinct().collect()
+        tenants = {r.tenant_id for r in targets}
+        destinations = {r.tenant_id: r.destination for r in targets}
         runnable = sorted((t for t in tenants if t not in skip), key=lambda t: (t is None, t or 0))
-        statuses: list[tuple[int, str, str | None]] = [(t, "SKIPPED", "an earlier step failed") for t in skip
-                                                       if t in tenants]
-        destinations = {r.tenant_id: r.destination for r in
-                        requests.select("tenant_id", "destination").distinct().collect()}
-        staging = f"{staging_root}/step-{n:03d}"
+        statuses: list[tuple] = [(t, "SKIPPED", "an earlier step failed") for t in tenants if t in skip]
+        staging = f"{staging_root}/key-{index:03d}-step-{n:03d}"
         try:
             data = builders[s.dataset](s.vendor.upper())
             if s.dataset in ALL_TENANT_DATASETS:
-                sample_destination = next(iter(destinations.values()))
+                target = next(iter(destinations.values()))
                 done = publish_partitioned(spark, data.withColumn("__file", F.lit(ALL_TENANTS)), staging,
-                                     lambda _: sample_destination, key="__file", columns=data.columns)
+                                           lambda _: target, key="__file", columns=data.columns)
                 status = "SUCCESS" if done else "EMPTY"
                 statuses += [(t, status, None if done else "No results to export!") for t in runnable]
             else:
@@ -90,19 +74,50 @@ def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
                 # a join on a named column moves it first; keep the layout's order
                 chosen = data.join(wanted, "tenant_id", "left_semi").select(*data.columns)
                 done = {p.tenant_id for p in publish_partitioned(spark, chosen, staging,
-                                                           lambda t: destinations[t])}
+                                                                 lambda t: destinations[t])}
                 statuses += [(t, "SUCCESS" if t in done else "EMPTY",
                               None if t in done else "No results to export!") for t in runnable]
         except Exception as error:  # the whole step failed for every tenant in it
             statuses += [(t, "ERROR", str(error)[:500]) for t in runnable]
-        for t, status, _ in statuses:
-            if status != "SUCCESS":
-                skip.add(t)
+        skip |= {t for t, status, _ in statuses if status != "SUCCESS"}
         table = spark.createDataFrame(statuses, "tenant_id bigint, status string, error string")
         joined = requests.join(table, requests["tenant_id"].eqNullSafe(table["tenant_id"]))
         outcomes.append(joined.select(
             "event_id", "record", requests["tenant_id"], "export_key", "step", "export_name", "destination",
             "status", "error"))
+    return outcomes
+
+
+def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, staging_root: str,
+                 provider: str = "Quarry Data Services", parallel_keys: int = 4) -> DataFrame:
+    """Produce and publish every routed export; return one outcome row per
+    request and step: SUCCESS, EMPTY, ERROR, SKIPPED, UNKNOWN_KEY or UNKNOWN_EVENT.
+
+    Different export keys are independent and run as concurrent Spark jobs
+    (``parallel_keys`` at a time); the steps of one key run in order.
+    """
+    routed = routed.persist()
+    builders = dataset_builders(spark, source_dir, as_of, provider)
+    outcomes = [routed.filter(F.col("route_status").isNotNull()).select(
+        "event_id", "record", "tenant_id", "export_key", "step", "export_name", "destination",
+        F.when((F.col("route_status") == "ERROR") & (F.col("step") > 1), F.lit("SKIPPED"))
+         .otherwise(F.col("route_status")).alias("status"),
+        F.when(F.col("route_status") == "UNKNOWN_KEY",
+               F.concat(F.lit("export_file_key "), F.coalesce("export_key", F.lit("None")), F.lit(" not found!")))
+         .when(F.col("route_status") == "ERROR", F.lit("no tenant in request"))
+         .cast("string").alias("error"))]
+    todo = routed.filter(F.col("route_status").isNull())
+    # The routed steps: one row per catalog entry in use, a bounded list.
+    steps = (todo.select("export_key", "step", "export_name", "vendor", "dataset").distinct()
+             .orderBy("export_key", "step").collect())
+    by_key: dict[str, list] = {}
+    for s in steps:
+        by_key.setdefault(s.export_key, []).append(s)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_keys)) as pool:
+        futures = [pool.submit(_run_key_steps, spark, todo, key_steps, builders, staging_root, i)
+                   for i, key_steps in enumerate(by_key.values())]
+        for future in futures:
+            outcomes.extend(future.result())
     result = outcomes[0]
     for part in outcomes[1:]:
         result = result.unionByName(part)
