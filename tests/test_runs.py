@@ -6,6 +6,8 @@ All tables here are made up for the tests.
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
+
 
 from tenantcast.jobs import runs
 from tenantcast.schemas import CUSTOMER_BODY
@@ -72,3 +74,26 @@ def test_unknown_keys_and_events_get_outcomes(spark, scratch):
     assert got[(10, None)] == ("UNKNOWN_KEY", "export_file_key Vendor_Customers not found!")
     assert got[(11, None)][0] == "UNKNOWN_EVENT"
     assert got[(12, 1)][0] == "ERROR" and got[(12, 2)][0] == "SKIPPED"
+
+
+def test_stream_exports_resume_and_log_each_request_once(spark, scratch):
+    from tenantcast.streaming.jobs import stream_exports
+
+    source = os.path.join(scratch, "tables")
+    _write_tables(spark, source, customers_for=[1, 2], map_for=[1, 2])
+    events = spark.read.parquet(f"{source}/trigger_events.parquet").toPandas()
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(f"{landing}/trigger_events.parquet")
+    for table in ("vendor_customers", "prospect_customer_map", "export_catalog"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{landing}/{table}.parquet")
+    arrow = pq.read_table(f"{source}/trigger_events.parquet")
+    out = os.path.join(scratch, "out")
+    pq.write_table(arrow.slice(0, 2), f"{landing}/trigger_events.parquet/a.parquet", coerce_timestamps="us")
+    stream_exports(spark, landing, out)
+    pq.write_table(arrow.slice(2), f"{landing}/trigger_events.parquet/b.parquet", coerce_timestamps="us")
+    logged = stream_exports(spark, landing, out).collect()
+    keys = [(r.event_id, r.step) for r in logged]
+    assert sorted(keys) == sorted((e, s) for e in events["event_id"] for s in (1, 2))
+    got = {(r.tenant_id, r.step): r.status for r in logged}
+    assert got == {(1, 1): "SUCCESS", (1, 2): "SUCCESS", (2, 1): "SUCCESS", (2, 2): "SUCCESS",
+                   (3, 1): "EMPTY", (3, 2): "SKIPPED"}

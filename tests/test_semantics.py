@@ -126,3 +126,19 @@ def test_latest_batch_keeps_ties_and_has_no_fallback(spark):
     earlier = exports.mailing_list_snapshot(mailing.filter("customer_key != 'c4'"), AS_OF).collect()
     assert sorted(r.customer_key for r in earlier) == ["c2", "c2"]
     assert exports.mailing_list_snapshot(mailing, AS_OF, tenant=2).count() == 0
+
+
+def test_validation_splits_rows_into_clean_and_quarantine(spark, scratch):
+    from tenantcast.jobs.quality import validate_vendor_prospects
+    from tests.conftest import data_dir
+
+    source = data_dir("odd")
+    quarantine = validate_vendor_prospects(spark, source, scratch)
+    clean = spark.read.parquet(f"{scratch}/clean")
+    prospects = spark.read.parquet(f"{source}/prospects.parquet")
+    failing = prospects.count() - clean.count()
+    flagged = quarantine.count()
+    assert clean.exceptAll(prospects).count() == 0
+    assert failing <= flagged
+    assert set(r.check for r in quarantine.select("check").distinct().collect()) <= {
+        "BLANK_KEY", "BAD_MOVE_DATE", "BAD_ZIP", "BAD_EMAIL"}
