@@ -65,18 +65,33 @@ def in_month(day, clock: RunClock) -> Column:
     return clock.in_month(_col(day))
 
 
-def is_active(start, term_text, clock: RunClock) -> Column:
-    """Started in the current month, or today is before the term end.
+def is_active_until(start, end, clock: RunClock) -> Column:
+    """Started in the current month, or today is before the (exclusive) end.
 
     There is no lower bound: a future start is active even with term 0. A
     null start is never active. Never null.
     """
-    start = _col(start)
-    end = term_end(start, lenient_int(term_text))
+    start, end = _col(start), _col(end)
     active = clock.in_month(start) | (end.isNotNull() & (clock.today_lit() < end))
     return F.coalesce(start.isNotNull() & active, F.lit(False))
 
 
+def is_active(start, term_text, clock: RunClock) -> Column:
+    """The active rule from a start date and a stored term text."""
+    return is_active_until(start, term_end(start, lenient_int(term_text)), clock)
+
+
+def with_term_columns(df, clock: RunClock, start: str = "effective_date", term: str = "term"):
+    """Add ``term_months``, ``term_end`` and ``is_active`` once, as columns.
+
+    Later expressions refer to these columns instead of repeating the term
+    parsing, which keeps plans and generated code small.
+    """
+    return (df.withColumn("term_months", lenient_int(term))
+              .withColumn("term_end", term_end(start, "term_months"))
+              .withColumn("is_active", is_active_until(start, "term_end", clock)))
+
+
 def status_label(active: Column) -> Column:
     return F.when(active, F.lit("ACTIVE")).otherwise(F.lit("INACTIVE"))
 

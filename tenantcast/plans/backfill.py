@@ -49,13 +49,15 @@ def monthly_subscriber_counts_history(subs: DataFrame, providers: DataFrame, pay
     if hi < lo:
         raise ValueError("last_month is before first_month")
     prov = checked_broadcast(providers.select("provider_id", "provider_name"))
-    keyed = (subs.join(prov, "provider_id")
+    ends = (subs.withColumn("term_months", lenient_int("term"))
+            .withColumn("term_end", term_end("effective_date", "term_months")))
+    keyed = (ends.join(prov, "provider_id")
              .select("subscription_id",
                      default_zero("tenant_id").alias("tenant_id"),
                      subscription_level("provider_name", "product_type").alias("level"),
                      non_blank("subscriber_id").alias("has_subscriber"),
                      month_index_of(F.col("effective_date")).alias("start_m"),
-                     month_index_of(term_end("effective_date", lenient_int("term"))).alias("end_m"))
+                     month_index_of(F.col("term_end")).alias("end_m"))
              .withColumn("level_key", fold_text("level")))
     # Active by term in month M means M < end month, with no lower bound.
     interval = keyed.select(

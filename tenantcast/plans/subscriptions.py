@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tenantcast.functions.clock import RunClock
 from tenantcast.functions.expressions import (
-    default_zero, fold_text, is_active, lenient_int, non_blank, status_label,
-    subscription_level, term_end,
+    default_zero, fold_text, non_blank, status_label, subscription_level, with_term_columns,
 )
 from tenantcast.operators.relational import checked_broadcast, folded_groups
 
@@ -33,10 +32,10 @@ def qualifying_subscriptions(subs: DataFrame, payments: DataFrame, clock: RunClo
     """
     paid = (paid_in_month(payments, clock).select("subscription_id")
             .dropna().distinct().withColumn("__paid", F.lit(True)))
-    active = non_blank("subscriber_id") & is_active("effective_date", "term", clock)
-    return (subs.join(paid, "subscription_id", "left")
+    active = non_blank("subscriber_id") & F.col("is_active")
+    return (with_term_columns(subs, clock).join(paid, "subscription_id", "left")
                 .filter(active | F.col("__paid").isNotNull())
-                .drop("__paid"))
+                .drop("__paid", "term_months", "term_end", "is_active"))
 
 
 def join_providers(subs: DataFrame, providers: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def _status_columns(clock: RunClock) -> list[Column]:
         default_zero("tenant_id").alias("tenant_id"),
         F.col("subscriber_id").alias("subscriber_reference"),
         F.col("effective_date").alias("first_acquired_date"),
-        status_label(is_active("effective_date", "term", clock)).alias("current_status"),
+        status_label(F.col("is_active")).alias("current_status"),
         subscription_level("provider_name", "product_type").alias("subscription_level"),
         clock.stamp_text().alias("file_creation_date_time"),
     ]
@@ -123,15 +122,15 @@ def subscriber_status(subs: DataFrame, providers: DataFrame, provider: str, as_o
     or INACTIVE. The provider name matches ignoring case and trailing spaces,
     so several providers may match. Payments play no part."""
     clock = RunClock.of(as_of)
-    return (join_one_provider(subs.filter(non_blank("subscriber_id")), providers, provider)
-            .select(*_status_columns(clock)))
+    subs = with_term_columns(subs.filter(non_blank("subscriber_id")), clock)
+    return join_one_provider(subs, providers, provider).select(*_status_columns(clock))
 
 
 def subscription_status_all_providers(subs: DataFrame, providers: DataFrame, as_of) -> DataFrame:
     """The status list for every provider in one pass, keyed by subscription."""
     clock = RunClock.of(as_of)
     prov = checked_broadcast(providers.select("provider_id", "provider_name"))
-    return (subs.filter(non_blank("subscriber_id"))
+    return (with_term_columns(subs.filter(non_blank("subscriber_id")), clock)
                 .join(prov, "provider_id")
                 .select("subscription_id", "provider_id", "provider_name", *_status_columns(clock)))
 
@@ -139,13 +138,9 @@ def subscription_status_all_providers(subs: DataFrame, providers: DataFrame, as_
 def subscription_terms(subs: DataFrame, as_of) -> DataFrame:
     """Parsed term, term end and active status of every subscription."""
     clock = RunClock.of(as_of)
-    active = is_active("effective_date", "term", clock)
-    return subs.select(
-        "subscription_id",
-        lenient_int("term").alias("term_months"),
-        term_end("effective_date", lenient_int("term")).alias("term_end"),
-        active.alias("is_active"),
-        status_label(active).alias("current_status"))
+    return with_term_columns(subs, clock).select(
+        "subscription_id", "term_months", "term_end", "is_active",
+        status_label(F.col("is_active")).alias("current_status"))
 
 
 def _known_provider(subs: DataFrame, providers: DataFrame) -> DataFrame:
@@ -159,9 +154,8 @@ def paid_but_inactive_subscriptions(subs: DataFrame, providers: DataFrame, payme
     paid = (paid_in_month(payments, clock).groupBy("subscription_id")
             .agg(F.count(F.lit(1)).alias("payments")))
     blank = ~non_blank("subscriber_id")
-    active = is_active("effective_date", "term", clock)
-    return (_known_provider(subs, providers).join(paid, "subscription_id")
-            .withColumns({"subscriber_blank": blank, "is_active": active})
+    return (with_term_columns(_known_provider(subs, providers), clock).join(paid, "subscription_id")
+            .withColumns({"subscriber_blank": blank})
             .filter(F.col("subscriber_blank") | ~F.col("is_active"))
             .select("subscription_id", "tenant_id", "provider_id", "subscriber_blank",
                     "is_active", "payments"))
@@ -172,11 +166,10 @@ def active_unpaid_subscriptions(subs: DataFrame, providers: DataFrame, payments:
     """Active subscriptions with a subscriber and no qualifying payment this month."""
     clock = RunClock.of(as_of)
     paid = paid_in_month(payments, clock).select("subscription_id")
-    return (_known_provider(subs, providers)
-            .filter(non_blank("subscriber_id") & is_active("effective_date", "term", clock))
+    return (with_term_columns(_known_provider(subs, providers), clock)
+            .filter(non_blank("subscriber_id") & F.col("is_active"))
             .join(paid, "subscription_id", "left_anti")
-            .select("subscription_id", "tenant_id", "provider_id", "effective_date",
-                    term_end("effective_date", lenient_int("term")).alias("term_end")))
+            .select("subscription_id", "tenant_id", "provider_id", "effective_date", "term_end"))
 
 
 def unknown_provider_subscriptions(subs: DataFrame, providers: DataFrame) -> DataFrame:
