@@ -48,7 +48,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     current = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not (nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty())
+        # Both edge sets are distinct, so one outer join finds any difference.
+        changed = not (nxt.withColumn("__n", F.lit(True))
+                       .join(current.withColumn("__c", F.lit(True)), ["src", "dst"], "full_outer")
+                       .filter(F.col("__n").isNull() | F.col("__c").isNull()).isEmpty())
         current = nxt
         if not changed:
             break
