@@ -26,7 +26,9 @@ def prospect_conversion_model(spark: SparkSession, source_dir: str, work_dir: st
     model = models.fit_conversion_model(examples)
     model.write().overwrite().save(f"{work}/model")
     stored = PipelineModel.load(f"{work}/model")
-    return models.score_conversion(stored, examples)
+    models.score_conversion(stored, examples).write.mode("overwrite").parquet(f"{work}/scores")
+    examples.unpersist()
+    return spark.read.parquet(f"{work}/scores")
 
 
 def person_match_model(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -39,7 +41,10 @@ def person_match_model(spark: SparkSession, source_dir: str, work_dir: str | Non
     pairs = models.candidate_pairs(alt, candidates).persist()
     weights = models.learn_match_weights(pairs, units)
     spark.createDataFrame([(json.dumps(weights),)], "weights string").write.mode("overwrite").json(f"{work}/weights")
-    result = models.predict_matches(models.score_pairs(pairs, weights), units)
+    models.predict_matches(models.score_pairs(pairs, weights), units).write.mode("overwrite").parquet(
+        f"{work}/predictions")
+    pairs.unpersist()
+    result = spark.read.parquet(f"{work}/predictions")
     (result.filter(F.col("known").isNull() & F.col("predicted").isNotNull())
      .select("tenant_id", "consumer_link", F.col("predicted").alias("master_person_id"))
      .write.mode("overwrite").parquet(f"{work}/filled"))

@@ -27,9 +27,10 @@ def export_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     root = output_root or new_work_dir(spark, "exports")
     routed = route(decode_triggers(spark, source_dir).dropDuplicates(["tenant_id", "export_key", "event_id", "record"]),
                    read_table(spark, source_dir, "export_catalog"), as_of)
-    routed = routed.withColumn("destination", _rooted(root))
+    routed = routed.withColumn("destination", _rooted(root)).persist()
     outcomes = export_group(spark, source_dir, routed, as_of, f"{root}/_staging")
     outcomes.write.mode("overwrite").parquet(f"{root}/_outcomes")
+    routed.unpersist()
     return spark.read.parquet(f"{root}/_outcomes")
 
 

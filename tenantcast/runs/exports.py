@@ -94,9 +94,10 @@ def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
     request and step: SUCCESS, EMPTY, ERROR, SKIPPED, UNKNOWN_KEY or UNKNOWN_EVENT.
 
     Different export keys are independent and run as concurrent Spark jobs
-    (``parallel_keys`` at a time); the steps of one key run in order.
+    (``parallel_keys`` at a time); the steps of one key run in order. The
+    routed requests are read once per step, so callers usually persist them
+    for the duration of the run.
     """
-    routed = routed.persist()
     builders = dataset_builders(spark, source_dir, as_of, provider)
     outcomes = [routed.filter(F.col("route_status").isNotNull()).select(
         "event_id", "record", "tenant_id", "export_key", "step", "export_name", "destination",
