@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantcast.jobs import DEFAULT_AS_OF
 from tenantcast.runs.exports import export_group
+from tenantcast.runs.exports import export_row_counts as row_counts
 from tenantcast.runs.routing import route_requests as route
 from tenantcast.runs.triggers import decode_triggers as decode
 from tenantcast.session import new_work_dir
@@ -37,3 +38,8 @@ def export_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 def _rooted(root: str):
     from pyspark.sql import functions as F
     return F.when(F.col("destination").isNotNull(), F.concat(F.lit(root + "/"), F.col("destination")))
+
+
+def export_row_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rows each tenant-scoped export in the catalog would publish per tenant."""
+    return row_counts(spark, source_dir, read_table(spark, source_dir, "export_catalog"), as_of)

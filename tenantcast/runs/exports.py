@@ -123,3 +123,27 @@ def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
     for part in outcomes[1:]:
         result = result.unionByName(part)
     return result
+
+
+def export_row_counts(spark: SparkSession, source_dir: str, catalog: DataFrame, as_of,
+                      provider: str = "Quarry Data Services") -> DataFrame:
+    """Rows each tenant-scoped export would publish per tenant for the run:
+    ``(export_key, step, export_name, dataset, tenant_id, rows)``.
+
+    A pre-publish manifest: tenants absent here would get an empty export.
+    Each dataset is counted with a map-side combined aggregate per tenant.
+    """
+    builders = dataset_builders(spark, source_dir, as_of, provider)
+    entries = (catalog.dropDuplicates(["export_key", "step"])
+               .filter(~F.col("dataset").isin(*sorted(ALL_TENANT_DATASETS)))
+               .select("export_key", "step", "export_name", "vendor", "dataset")
+               .orderBy("export_key", "step").collect())
+    parts = [builders[e.dataset](e.vendor.upper()).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(e.export_key).alias("export_key"), F.lit(e.step).alias("step"),
+                     F.lit(e.export_name).alias("export_name"), F.lit(e.dataset).alias("dataset"),
+                     "tenant_id", "rows")
+             for e in entries if e.dataset in builders]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
