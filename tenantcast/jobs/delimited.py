@@ -43,8 +43,8 @@ def delimited_round_trip(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     the published files back with the layout's all-text schema."""
     root = output_root or new_work_dir(spark, "customer_exports")
     layout = _layout(spark, source_dir, as_of, vendor_label)
-    publish_partitioned(spark, layout, f"{root}/_staging", _destination(root, as_of, vendor_label.lower(),
-                                                                  CUSTOMER_EXPORT_FILE))
+    publish_partitioned(spark, layout, f"{root}/_staging",
+                        _destination(root, as_of, vendor_label.lower(), CUSTOMER_EXPORT_FILE), files="single")
     return read_lines(spark, f"{root}/archive", layout.columns, CUSTOMER_EXPORT_FILE)
 
 

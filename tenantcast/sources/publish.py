@@ -68,22 +68,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def publish_partitioned(spark: SparkSession, df: DataFrame, staging: str,
-                  destination: Callable[[int], str], one_file_per_tenant: bool = True,
-                  key: str = "tenant_id", columns: Sequence[str] | None = None) -> list[Published]:
+                        destination: Callable[[int], str], files: str = "auto",
+                        key: str = "tenant_id", columns: Sequence[str] | None = None) -> list[Published]:
     """Write ``df`` as delimited lines and move each tenant's file to ``destination(tenant)``.
 
-    With ``one_file_per_tenant=False`` a tenant's rows are written by many
-    tasks and published as numbered files ``<destination>.<n>``, which keeps
-    a tenant holding a large share of the rows out of a single task.
+    ``files`` is passed to ``write_delimited``. A tenant written as one file
+    is published at ``destination(tenant)``; a tenant split over several
+    files (``auto`` for an oversized tenant, or ``parts``) is published as
+    numbered files ``<destination>.<n>``, so no tenant has to pass through a
+    single task.
     """
-    write_delimited(df, staging, key=key, one_file_per_key=one_file_per_tenant, columns=columns)
+    write_delimited(df, staging, key=key, files=files, columns=columns)
     published = []
-    for tenant, files in staged_tenants(spark, staging, key).items():
+    for tenant, parts in staged_tenants(spark, staging, key).items():
         target = destination(tenant)
-        if one_file_per_tenant or len(files) == 1:
-            _move(spark, files[0], target)
+        if len(parts) == 1:
+            _move(spark, parts[0], target)
         else:
-            for i, f in enumerate(files):
+            for i, f in enumerate(parts):
                 _move(spark, f, f"{target}.{i:05d}")
         published.append(Published(tenant, target))
     remove_own(spark, staging)

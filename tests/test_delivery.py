@@ -111,3 +111,21 @@ def test_decode_trigger_shapes(spark):
         (6, 0, "unknown", None, None),
         (7, 0, "unknown", None, None),
     ]
+
+
+def test_oversized_tenant_is_split_into_numbered_files(spark, scratch):
+    # made-up rows: tenant 1 holds most of them
+    df = spark.range(60000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 10).cast("bigint").alias("tenant_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        published = publish_partitioned(spark, df, f"{scratch}/stage", lambda t: f"{scratch}/out/{t}/file.txt")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert sorted(p.tenant_id for p in published) == [1, 7, 8, 9]
+    hot = sorted(glob.glob(f"{scratch}/out/1/file.txt.*"))
+    assert len(hot) > 1 and not os.path.exists(f"{scratch}/out/1/file.txt")
+    lines = sum(open(f, newline="").read().count("\r\n") for f in glob.glob(f"{scratch}/out/*/file.txt*"))
+    assert lines == 60000
