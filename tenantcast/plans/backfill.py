@@ -12,7 +12,6 @@ with the number of months.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 

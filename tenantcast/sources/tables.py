@@ -7,7 +7,7 @@ read, and its filters reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tenantcast.session import configure
 
@@ -24,3 +24,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
+
+
+def read_tenants(spark: SparkSession, root: str, name: str, tenants) -> DataFrame:
+    """Read only the requested tenants' rows of a landed table.
+
+    When the table is stored partitioned by ``tenant_id`` the predicate
+    prunes whole tenant folders; otherwise it is pushed to the Parquet scan.
+    """
+    ids = sorted({int(t) for t in tenants})
+    return read_table(spark, root, name).filter(F.col("tenant_id").isin(ids))

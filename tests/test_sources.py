@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 import datetime as dt
 import os
+import re
 
 
 from tenantcast.sources.jdbc import scan_table, scan_tenants
@@ -54,3 +55,14 @@ def test_require_rows_lists_empty_tenants(spark):
     requested = spark.createDataFrame([(1,), (2,)], "tenant_id bigint")
     empty = require_rows(tenants_with_rows(result), requested)
     assert [r.tenant_id for r in empty.collect()] == [2]
+
+
+def test_read_tenants_prunes_tenant_folders(spark, scratch):
+    from tenantcast.sources.tables import read_tenants
+
+    rows = spark.createDataFrame(_rows(1, 5) + _rows(2, 4) + _rows(3, 3), SCHEMA)
+    rows.write.partitionBy("tenant_id").parquet(os.path.join(scratch, "vendor_customers.parquet"))
+    df = read_tenants(spark, scratch, "vendor_customers", [1, 3])
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert re.search(r"PartitionFilters: \[tenant_id#\d+ IN \(1,3\)\]", plan)
+    assert sorted(r.tenant_id for r in df.select("tenant_id").distinct().collect()) == [1, 3]
