@@ -36,6 +36,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint reliably, computing ``df`` once (an eager checkpoint of an
+    uncached input would compute it twice: to count and to write)."""
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -45,9 +54,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    current = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    current = _materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = _materialize(_small_star(_large_star(current)))
         # Both edge sets are distinct, so one outer join finds any difference.
         changed = not (nxt.withColumn("__n", F.lit(True))
                        .join(current.withColumn("__c", F.lit(True)), ["src", "dst"], "full_outer")
