@@ -32,7 +32,7 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str, as_of=DEFAULT_AS_OF, vendor_label: str | None = None,
+def statement_sql(name: str, as_of=DEFAULT_AS_OF, vendor_label: str | None = None,
                   provider: str = DEFAULT_PROVIDER, first_month: str = DEFAULT_FIRST_MONTH,
                   last_month: str = DEFAULT_LAST_MONTH) -> str:
     clock = RunClock.of(as_of)

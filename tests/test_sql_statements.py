@@ -3,7 +3,7 @@
 import pytest
 
 from tenantcast.jobs import exports, loads, quality, runs, subscriptions, vendor
-from tenantcast.plans.reference_sql import available, reference_sql
+from tenantcast.plans.sql_statements import available, statement_sql
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -17,8 +17,8 @@ for module in (exports, loads, subscriptions, vendor, quality, runs):
 
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_sql_statement(spark, name, sf):
     source = data_dir(sf)
     result = JOBS[name](spark, source)
-    cols, rows = duck(source, reference_sql(name))
+    cols, rows = duck(source, statement_sql(name))
     assert_same_rows(result, cols, rows)
