@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 
 from tenantcast.jobs import runs
@@ -97,3 +98,18 @@ def test_stream_exports_resume_and_log_each_request_once(spark, scratch):
     got = {(r.tenant_id, r.step): r.status for r in logged}
     assert got == {(1, 1): "SUCCESS", (1, 2): "SUCCESS", (2, 1): "SUCCESS", (2, 2): "SUCCESS",
                    (3, 1): "EMPTY", (3, 2): "SKIPPED"}
+
+
+def test_stream_exports_equal_batch_run_at_same_instant(spark, scratch):
+    from tenantcast.streaming.jobs import stream_exports
+
+    source = os.path.join(scratch, "tables")
+    _write_tables(spark, source, customers_for=[1, 2], map_for=[1, 3])
+    instant = spark.read.parquet(f"{source}/trigger_events.parquet").agg(F.max("received_at")).first()[0]
+    batch = runs.export_outcomes(spark, source, as_of=instant, output_root=os.path.join(scratch, "batch"))
+    stream = stream_exports(spark, source, os.path.join(scratch, "stream"))
+
+    def key(df):
+        return sorted((r.event_id, r.step, r.status) for r in df.collect())
+
+    assert key(batch) == key(stream)
