@@ -15,32 +15,40 @@ def _feeds(spark, source_dir):
 
 
 def latest_load_times(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each tenant's latest campaign and mailing-list load of the run day and its size."""
     return loads.latest_load_times(_feeds(spark, source_dir), as_of)
 
 
 def tenant_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source, tenant and day: batches, rows, first and last load and the last load's size."""
     return loads.tenant_load_audit(_feeds(spark, source_dir))
 
 
 def stale_tenants(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tenants with no campaign or mailing-list load on the run day, whose daily export would be empty."""
     return loads.stale_tenants(_feeds(spark, source_dir), as_of)
 
 
 def mailing_list_changes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """List members added or removed between each tenant's previous load and today's latest load."""
     return loads.mailing_list_changes(read_table(spark, source_dir, "mailing_list"), as_of)
 
 
 def mailing_list_sizes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct members and exported name of each list in the tenant's latest load today."""
     return loads.mailing_list_sizes(read_table(spark, source_dir, "mailing_list"), as_of)
 
 
 def campaign_flag_changes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Campaign flags that changed for a customer between the previous and today's latest load."""
     return loads.campaign_flag_changes(read_table(spark, source_dir, "campaign_customers"), as_of)
 
 
 def campaign_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versioned history of each campaign customer's flags across all loads."""
     return campaign.campaign_customer_history(read_table(spark, source_dir, "campaign_customers"))
 
 
 def current_campaign_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of every campaign customer as of its latest load."""
     return campaign.current_campaign_customers(read_table(spark, source_dir, "campaign_customers"))

@@ -14,10 +14,12 @@ from tenantcast.sources.tables import read_table
 
 
 def decode_triggers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trigger events decoded into export requests (tenant and export key per record)."""
     return decode(read_table(spark, source_dir, "trigger_events"))
 
 
 def route_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Requests expanded through the export catalog into ordered exports with destinations."""
     return route(decode_triggers(spark, source_dir), read_table(spark, source_dir, "export_catalog"), as_of)
 
 
