@@ -79,12 +79,26 @@ def current_and_previous_loads(df: DataFrame, clock: RunClock) -> DataFrame:
     return current.join(previous, "tenant_id", "left")
 
 
+def _within_bounds(df: DataFrame, bounds: DataFrame, clock: RunClock) -> DataFrame:
+    """Restrict ``df`` to the time range the bounds can refer to.
+
+    The earliest previous (or current) load over all tenants is one scalar;
+    the literal range it gives reaches the Parquet scan, so row groups and
+    day partitions older than any tenant's previous load are skipped.
+    """
+    earliest = bounds.agg(F.min(F.coalesce("previous_load", "current_load"))).first()[0]
+    if earliest is None:
+        return df.limit(0)
+    return df.filter((F.col(TS) >= F.lit(earliest).cast("timestamp_ntz"))
+                     & (F.col(TS) < F.lit(clock.next_day_start).cast("timestamp_ntz")))
+
+
 def mailing_list_changes(mailing: DataFrame, as_of) -> DataFrame:
     """Members added to or removed from each tenant's lists between its previous
     load and today's latest load; without a previous load all are ADDED."""
     clock = RunClock.of(as_of)
-    bounds = current_and_previous_loads(mailing, clock)
-    members = (mailing.filter(F.col("customer_key").isNotNull())
+    bounds = current_and_previous_loads(mailing, clock).persist()
+    members = (_within_bounds(mailing, bounds, clock).filter(F.col("customer_key").isNotNull())
                .join(bounds, "tenant_id")
                .filter((F.col(TS) == F.col("current_load")) | (F.col(TS) == F.col("previous_load")))
                .groupBy("tenant_id", "list_id", "customer_key")
@@ -116,14 +130,14 @@ def campaign_flag_changes(campaign: DataFrame, as_of) -> DataFrame:
     customer's rows at that time.
     """
     clock = RunClock.of(as_of)
-    bounds = current_and_previous_loads(campaign, clock)
+    bounds = current_and_previous_loads(campaign, clock).persist()
     at_cur = F.col(TS) == F.col("current_load")
     at_prev = F.col(TS) == F.col("previous_load")
     aggs = [F.max(at_cur.cast("int")).alias("in_current"), F.max(at_prev.cast("int")).alias("in_previous")]
     for flag in CAMPAIGN_FLAGS:
         aggs.append(F.max(F.when(at_cur, F.col(flag))).alias(f"cur_{flag}"))
         aggs.append(F.max(F.when(at_prev, F.col(flag))).alias(f"prev_{flag}"))
-    states = (campaign.join(bounds, "tenant_id").filter(at_cur | at_prev)
+    states = (_within_bounds(campaign, bounds, clock).join(bounds, "tenant_id").filter(at_cur | at_prev)
               .groupBy("tenant_id", "customer_key").agg(*aggs)
               .filter((F.col("in_current") == 1) & (F.col("in_previous") == 1)))
     pairs = F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f"prev_{f}").alias("previous_value"),
