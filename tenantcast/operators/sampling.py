@@ -3,9 +3,11 @@
 Each row gets a seeded uniform draw; a group's sample is its ``k`` smallest
 draws, which makes every subset of size ``min(k, n)`` equally likely. To keep
 groups out of a single sort, rows are first thinned to those whose draw is
-below a per-group threshold that keeps about ``k`` plus a safety margin.
-Groups that keep fewer than ``min(k, n)`` rows (vanishingly rare) take
-threshold 1, so the result is always exact.
+below a per-group threshold that keeps about ``k`` plus a safety margin, and
+only those candidates are ranked. A group that keeps fewer than
+``min(k, n)`` candidates (vanishingly rare) takes all its rows instead, so
+the result is always exact. The input is scanned twice: once for group sizes
+and once for candidates (a third, pruned pass only for short groups).
 """
 
 from __future__ import annotations
@@ -15,19 +17,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-def sample_per_group(df: DataFrame, by: Sequence[str], k: int, seed: int) -> DataFrame:
+def sample_per_group(df: DataFrame, by: Sequence[str], k: int, seed: int,
+                     margin: float | None = None) -> DataFrame:
+    """``min(k, n)`` uniformly chosen rows of each group of ``by``.
+
+    ``margin`` is how many candidates beyond ``k`` a group is expected to
+    keep (default ``10 + 4 * sqrt(k)``, about four standard deviations).
+    """
     by = list(by)
     scored = df.withColumn("__draw", F.rand(seed))
     sizes = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    keep = F.lit(float(k) + 10.0 + 4.0 * float(k) ** 0.5)
-    first = sizes.withColumn("__t", F.least(F.lit(1.0), keep / F.col("__n")))
-    kept = (scored.join(first, by).filter(F.col("__draw") < F.col("__t"))
-            .groupBy(*by).agg(F.count(F.lit(1)).alias("__kept")))
-    threshold = (first.join(kept, by, "left")
-                 .withColumn("__t", F.when(F.coalesce("__kept", F.lit(0)) < F.least(F.lit(k), F.col("__n")),
-                                           F.lit(1.0)).otherwise(F.col("__t")))
-                 .select(*by, "__t"))
-    candidates = scored.join(threshold, by).filter(F.col("__draw") < F.col("__t"))
+    extra = 10.0 + 4.0 * float(k) ** 0.5 if margin is None else float(margin)
+    keep = F.lit(max(float(k) + extra, 1.0))
+    threshold = sizes.withColumn("__t", F.least(F.lit(1.0), keep / F.col("__n")))
+    candidates = (scored.join(threshold, by).filter(F.col("__draw") < F.col("__t"))
+                  .drop("__t").persist())
+    short = (threshold.join(candidates.groupBy(*by).agg(F.count(F.lit(1)).alias("__kept")), by, "left")
+             .filter(F.coalesce("__kept", F.lit(0)) < F.least(F.lit(k), F.col("__n")))
+             .select(*by))
+    if not short.isEmpty():
+        # Groups that came up short take every row; the others keep their candidates.
+        candidates = (candidates.join(short, by, "left_anti")
+                      .unionByName(scored.join(short, by, "left_semi")
+                                   .join(sizes, by).select(*candidates.columns)))
     ranked = candidates.withColumn(
         "__rank", F.row_number().over(Window.partitionBy(*by).orderBy("__draw")))
-    return ranked.filter(F.col("__rank") <= k).drop("__draw", "__t", "__rank")
+    return ranked.filter(F.col("__rank") <= k).drop("__draw", "__n", "__rank")

@@ -129,3 +129,12 @@ def test_oversized_tenant_is_split_into_numbered_files(spark, scratch):
     assert len(hot) > 1 and not os.path.exists(f"{scratch}/out/1/file.txt")
     lines = sum(open(f, newline="").read().count("\r\n") for f in glob.glob(f"{scratch}/out/*/file.txt*"))
     assert lines == 60000
+
+
+def test_sample_falls_back_for_short_groups(spark):
+    rows = [(t, i) for t in range(3) for i in range({0: 5, 1: 300, 2: 2000}[t])]
+    df = spark.createDataFrame(rows, "tenant_id bigint, i bigint").repartition(4)
+    # a margin this small leaves most groups short of k candidates
+    sample = sample_per_group(df, ["tenant_id"], 50, seed=11, margin=-45).collect()
+    assert Counter(r.tenant_id for r in sample) == {0: 5, 1: 50, 2: 50}
+    assert len({(r.tenant_id, r.i) for r in sample}) == len(sample)
