@@ -23,8 +23,13 @@ def crosswalk_integrity(mapping: DataFrame, prospects: DataFrame, customers: Dat
     """Crosswalk rows whose prospect or customer the tenant's vendor tables lack."""
     counted = (mapping.groupBy("tenant_id", "prospect_key", "customer_key")
                .agg(F.count(F.lit(1)).alias("rows")))
-    known_p = prospects.select("tenant_id", "prospect_key").distinct().withColumn("__p", F.lit(True))
-    known_c = customers.select("tenant_id", "customer_key").distinct().withColumn("__c", F.lit(True))
+    # Only keys the crosswalk mentions are de-duplicated, not whole vendor tables.
+    wanted_p = mapping.select("tenant_id", "prospect_key")
+    wanted_c = mapping.select("tenant_id", "customer_key")
+    known_p = (prospects.select("tenant_id", "prospect_key").join(wanted_p, ["tenant_id", "prospect_key"], "left_semi")
+               .distinct().withColumn("__p", F.lit(True)))
+    known_c = (customers.select("tenant_id", "customer_key").join(wanted_c, ["tenant_id", "customer_key"], "left_semi")
+               .distinct().withColumn("__c", F.lit(True)))
     joined = (counted.join(known_p, ["tenant_id", "prospect_key"], "left")
               .join(known_c, ["tenant_id", "customer_key"], "left"))
     return (joined.select("tenant_id", "prospect_key", "customer_key",
