@@ -1,15 +1,21 @@
 """Property tests: column expressions against plain-Python statements of the
 same rules, over generated batches (one Spark job per batch)."""
 
+import base64
 import calendar
 import csv
 import datetime as dt
+import hashlib
 import io
 import re
 
 from hypothesis import HealthCheck, given, settings, strategies as st
+from pyspark.sql import functions as F
 
-from tenantcast.functions.expressions import lenient_int, strip_tag, term_end, year_month
+from tenantcast.functions.clock import RunClock
+from tenantcast.functions.expressions import (
+    hashed_person_id, is_active, lenient_int, strip_tag, term_end, year_month,
+)
 from tenantcast.sources.delimited import delimited_lines
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -33,7 +39,7 @@ def test_lines_equal_python_csv(spark, rows):
 def _lenient(text):
     if text is None:
         return 0
-    m = re.match(r"\s*([+-]?\d+)", text)
+    m = re.match(r"\s*([+-]?\d+)", text, re.ASCII)
     return int(m.group(1)) if m else 0
 
 
@@ -77,3 +83,38 @@ def test_move_month_and_tag(spark, rows):
     want = {i: (None if m is None or m == "0000-00-00" else m[:4] + m[5:7],
                 None if t is None else t.replace("[Entity]", "")) for i, (m, t) in enumerate(rows)}
     assert got == want
+
+
+def _python_person_id(link):
+    if link is None:
+        return None
+    encoded = base64.b64encode(hashlib.sha256(link.encode("utf-8")).hexdigest().encode("ascii")).decode("ascii")
+    return encoded[:76] + "_" + encoded[76:]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(max_size=20)), min_size=1, max_size=40))
+def test_hashed_person_id_matches_python(spark, links):
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(links)], "i int, l string")
+    got = {r.i: r.v for r in df.select("i", hashed_person_id(F.lit(None).cast("string"), "l").alias("v")).collect()}
+    assert got == {i: _python_person_id(l) for i, l in enumerate(links)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.dates(dt.date(2020, 1, 1), dt.date(2028, 12, 31))), TERMS),
+                min_size=1, max_size=40),
+       st.dates(dt.date(2023, 1, 1), dt.date(2026, 12, 31)))
+def test_active_rule_matches_python(spark, rows, today):
+    clock = RunClock.of(dt.datetime.combine(today, dt.time(12)))
+    df = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(rows)], "i int, s date, t string")
+    got = {r.i: r.a for r in df.select("i", is_active("s", "t", clock).alias("a")).collect()}
+
+    def python_active(start, term):
+        if start is None:
+            return False
+        if (start.year, start.month) == (today.year, today.month):
+            return True
+        end = _add_months(start, _lenient(term))
+        return end is not None and today < end
+
+    assert got == {i: python_active(s, t) for i, (s, t) in enumerate(rows)}
