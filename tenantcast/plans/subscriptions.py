@@ -78,6 +78,30 @@ def _report(grouped: DataFrame, clock: RunClock, columns: list[str], true_counts
         clock.stamp_text().alias("file_creation_date_time"))
 
 
+def summary_groups(subs: DataFrame, providers: DataFrame, payments: DataFrame, as_of) -> DataFrame:
+    """Qualifying subscriptions grouped by (tenant, provider reference, provider
+    name, level, rate), text keys folded and shown in their smallest spelling,
+    with ``__n`` subscriptions per group. Both monthly reports derive from it."""
+    clock = RunClock.of(as_of)
+    rows = with_provider(qualifying_subscriptions(subs, payments, clock), providers)
+    return folded_groups(rows, ["tenant_id", "referral_rate"], SUMMARY_TEXT_KEYS,
+                         [F.count(F.lit(1)).alias("__n")])
+
+
+def subscriber_summary_from_groups(groups: DataFrame, as_of, true_counts: bool = False) -> DataFrame:
+    return _report(groups, RunClock.of(as_of), ["tenant_id", "provider_reference", "provider_name",
+                                                "subscription_level", "referral_rate"], true_counts)
+
+
+def referral_fee_summary_from_groups(groups: DataFrame, as_of, true_counts: bool = False) -> DataFrame:
+    """Regroup the summary groups by (tenant, level): each level group is a union
+    of summary groups, so its smallest spelling is the smallest of theirs and
+    its count their sum."""
+    regrouped = folded_groups(groups, ["tenant_id"], ["subscription_level"],
+                              [F.sum("__n").alias("__n")])
+    return _report(regrouped, RunClock.of(as_of), ["tenant_id", "subscription_level"], true_counts)
+
+
 def subscriber_summary(subs: DataFrame, providers: DataFrame, payments: DataFrame, as_of,
                        true_counts: bool = False) -> DataFrame:
     """Monthly partner report: one row per distinct (tenant, provider reference,
@@ -87,22 +111,14 @@ def subscriber_summary(subs: DataFrame, providers: DataFrame, payments: DataFram
     smallest spelling. ``quantity`` is 1 per group, as the partner file has
     always carried; ``true_counts=True`` gives the number of subscriptions.
     """
-    clock = RunClock.of(as_of)
-    rows = with_provider(qualifying_subscriptions(subs, payments, clock), providers)
-    grouped = folded_groups(rows, ["tenant_id", "referral_rate"], SUMMARY_TEXT_KEYS,
-                            [F.count(F.lit(1)).alias("__n")])
-    return _report(grouped, clock, ["tenant_id", "provider_reference", "provider_name",
-                                    "subscription_level", "referral_rate"], true_counts)
+    return subscriber_summary_from_groups(summary_groups(subs, providers, payments, as_of), as_of, true_counts)
 
 
 def referral_fee_summary(subs: DataFrame, providers: DataFrame, payments: DataFrame, as_of,
                          true_counts: bool = False) -> DataFrame:
     """Monthly referral report: one row per distinct (tenant, subscription level)."""
-    clock = RunClock.of(as_of)
-    rows = with_provider(qualifying_subscriptions(subs, payments, clock), providers)
-    grouped = folded_groups(rows, ["tenant_id"], ["subscription_level"],
-                            [F.count(F.lit(1)).alias("__n")])
-    return _report(grouped, clock, ["tenant_id", "subscription_level"], true_counts)
+    return referral_fee_summary_from_groups(summary_groups(subs, providers, payments, as_of), as_of,
+                                            true_counts)
 
 
 def _status_columns(clock: RunClock) -> list[Column]:

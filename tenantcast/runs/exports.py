@@ -25,11 +25,26 @@ OUTCOME_SCHEMA = ("event_id bigint, record int, tenant_id bigint, export_key str
 ALL_TENANTS = -1
 
 
-def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str) -> dict[str, Callable]:
-    """Dataset name -> function of the vendor label returning the full dataset."""
+def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str,
+                     cached: list | None = None) -> dict[str, Callable]:
+    """Dataset name -> function of the vendor label returning the full dataset.
+
+    The two monthly reports share one grouped computation, persisted on first
+    use and appended to ``cached`` so the caller can release it.
+    """
     def t(name):
         return read_table(spark, source_dir, name)
 
+    shared: dict[str, DataFrame] = {}
+
+    def groups():
+        if "groups" not in shared:
+            shared["groups"] = reports.summary_groups(
+                t("subscriptions"), t("providers"), t("payments"), as_of).persist()
+            if cached is not None:
+                cached.append(shared["groups"])
+        return shared["groups"]
+
     return {
         "prospects_layout": lambda v: layouts.prospects_layout(t("prospects"), as_of, v),
         "alt_prospects_layout": lambda v: layouts.alt_prospects_layout(t("prospects_alt"), as_of, v),
@@ -40,10 +55,8 @@ def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str)
             t("campaign_customers"), as_of, v),
         "mailing_list_snapshot": lambda v: layouts.mailing_list_snapshot(t("mailing_list"), as_of),
         "feature_signups_dump": lambda v: layouts.feature_signups_dump(t("feature_signups")),
-        "subscriber_summary": lambda v: reports.subscriber_summary(
-            t("subscriptions"), t("providers"), t("payments"), as_of),
-        "referral_fee_summary": lambda v: reports.referral_fee_summary(
-            t("subscriptions"), t("providers"), t("payments"), as_of),
+        "subscriber_summary": lambda v: reports.subscriber_summary_from_groups(groups(), as_of),
+        "referral_fee_summary": lambda v: reports.referral_fee_summary_from_groups(groups(), as_of),
         "subscriber_status": lambda v: reports.subscriber_status(t("subscriptions"), t("providers"), provider,
                                                                  as_of),
     }
@@ -98,7 +111,8 @@ def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
     routed requests are read once per step, so callers usually persist them
     for the duration of the run.
     """
-    builders = dataset_builders(spark, source_dir, as_of, provider)
+    cached: list[DataFrame] = []
+    builders = dataset_builders(spark, source_dir, as_of, provider, cached)
     outcomes = [routed.filter(F.col("route_status").isNotNull()).select(
         "event_id", "record", "tenant_id", "export_key", "step", "export_name", "destination",
         F.when((F.col("route_status") == "ERROR") & (F.col("step") > 1), F.lit("SKIPPED"))
@@ -119,6 +133,8 @@ def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
                    for i, key_steps in enumerate(by_key.values())]
         for future in futures:
             outcomes.extend(future.result())
+    for frame in cached:
+        frame.unpersist()
     result = outcomes[0]
     for part in outcomes[1:]:
         result = result.unionByName(part)
