@@ -116,9 +116,15 @@ def subscriber_summary(subs: DataFrame, providers: DataFrame, payments: DataFram
 
 def referral_fee_summary(subs: DataFrame, providers: DataFrame, payments: DataFrame, as_of,
                          true_counts: bool = False) -> DataFrame:
-    """Monthly referral report: one row per distinct (tenant, subscription level)."""
-    return referral_fee_summary_from_groups(summary_groups(subs, providers, payments, as_of), as_of,
-                                            true_counts)
+    """Monthly referral report: one row per distinct (tenant, subscription level).
+
+    Computed with a single aggregation; an export run that also produces the
+    partner summary derives it from the shared summary groups instead.
+    """
+    clock = RunClock.of(as_of)
+    rows = with_provider(qualifying_subscriptions(subs, payments, clock), providers)
+    grouped = folded_groups(rows, ["tenant_id"], ["subscription_level"], [F.count(F.lit(1)).alias("__n")])
+    return _report(grouped, clock, ["tenant_id", "subscription_level"], true_counts)
 
 
 def _status_columns(clock: RunClock) -> list[Column]:

@@ -142,3 +142,17 @@ def test_validation_splits_rows_into_clean_and_quarantine(spark, scratch):
     assert failing <= flagged
     assert set(r.check for r in quarantine.select("check").distinct().collect()) <= {
         "BLANK_KEY", "BAD_MOVE_DATE", "BAD_ZIP", "BAD_EMAIL"}
+
+
+def test_referral_report_from_summary_groups_equals_direct(spark):
+    from tests.conftest import data_dir
+
+    source = data_dir("odd")
+    subs, providers, payments = (spark.read.parquet(f"{source}/{t}.parquet")
+                                 for t in ("subscriptions", "providers", "payments"))
+    as_of = "2026-12-15 12:00:00"
+    groups = subscriptions.summary_groups(subs, providers, payments, as_of)
+    for true_counts in (False, True):
+        derived = subscriptions.referral_fee_summary_from_groups(groups, as_of, true_counts)
+        direct = subscriptions.referral_fee_summary(subs, providers, payments, as_of, true_counts)
+        assert derived.exceptAll(direct).count() == 0 and direct.exceptAll(derived).count() == 0
