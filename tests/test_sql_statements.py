@@ -22,3 +22,12 @@ def test_matches_sql_statement(spark, name, sf):
     result = JOBS[name](spark, source)
     cols, rows = duck(source, statement_sql(name))
     assert_same_rows(result, cols, rows)
+
+
+@pytest.mark.parametrize("name", ["monthly_subscriber_counts_history", "subscriber_summary", "mailing_list_changes",
+                                  "campaign_customer_history", "crosswalk_integrity"])
+def test_matches_sql_statement_at_larger_scale(spark, name):
+    source = data_dir("sf0.1")
+    result = JOBS[name](spark, source)
+    cols, rows = duck(source, statement_sql(name))
+    assert_same_rows(result, cols, rows)
