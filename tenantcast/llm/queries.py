@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tenantcast.llm import language_id, toxicity
+from tenantcast.llm import (
+    language_id, line_dedup, piece_encoding, quality_rules, token_counts, toxicity,
+)
+from tenantcast.llm.text_blocks import map_texts
 from tenantcast.sources.tables import read_table
 
 
@@ -31,3 +39,42 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2,048."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = token_counts.count_tokens(read_table(spark, source_dir, "documents"), path)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of every document and the verdict of the rules."""
+    return quality_rules.apply_quality_rules(read_table(spark, source_dir, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents, without lines that ten or more sources share."""
+    return line_dedup.remove_spread_lines(read_table(spark, source_dir, "documents"))
+
+
+def piece_encoding_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+    def setup():
+        coder = piece_encoding.PieceCoder(path)
+
+        def digest(texts: pa.Array):
+            sizes, ids, decoded = [], [], []
+            for text in texts.to_pylist():
+                code = coder.encode_with_ends(text or "")
+                sizes.append(len(code) // 4)
+                ids.append(hashlib.sha256(code).hexdigest())
+                decoded.append(hashlib.sha256(coder.decode(np.frombuffer(code, "<u4")).encode()).hexdigest())
+            return sizes, ids, decoded
+
+        return digest
+
+    return map_texts(read_table(spark, source_dir, "documents"), "text", ["doc_id"],
+                     "n_tokens long, ids_sha256 string, decoded_sha256 string", setup)
