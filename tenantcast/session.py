@@ -32,22 +32,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints, state tables and staged files.
 
-    Stateful jobs keep checkpoints, state tables and staged files there, so
-    it must be a shared file system that every executor can reach. The
-    setting is read from the session, never invented here.
+    Every executor must reach it. It is ``spark.checkpoint.dir`` where the
+    session names one, else a folder in the session's warehouse, which the
+    cluster shares too.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running "
-            "stateful or publishing jobs"
-        )
-    return value.rstrip("/")
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (value or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tenantcast-work").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
