@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tenantcast.llm import (
-    language_id, line_dedup, piece_encoding, quality_rules, token_counts, toxicity,
+    decontamination, language_id, line_dedup, page_text, piece_encoding, quality_rules, span_dedup,
+    token_counts, toxicity,
 )
 from tenantcast.llm.text_blocks import map_texts
 from tenantcast.sources.tables import read_table
@@ -78,3 +79,21 @@ def piece_encoding_digests(spark: SparkSession, source_dir: str, tokenizer_dir:
 
     return map_texts(read_table(spark, source_dir, "documents"), "text", ["doc_id"],
                      "n_tokens long, ids_sha256 string, decoded_sha256 string", setup)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents, without passages that a document of smaller id holds."""
+    documents = read_table(spark, source_dir, "documents")
+    return span_dedup.remove_repeated_spans(documents).select("doc_id", "text", "n_removed")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and its edit distance."""
+    documents, benchmark = (read_table(spark, source_dir, t) for t in ("documents", "benchmark"))
+    leaks = decontamination.find_test_items(documents, benchmark).select("doc_id", F.explode("leaks").alias("leak"))
+    return leaks.select("doc_id", F.col("leak.item").cast("long").alias("item_id"), F.col("leak.distance").alias("distance"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(read_table(spark, source_dir, "pages"))

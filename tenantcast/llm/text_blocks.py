@@ -36,15 +36,18 @@ def split_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[i
 
 
 def map_texts(df: DataFrame, text: str, keep: Sequence[str], results: str,
-              setup: Callable[[], Callable[[pa.Array], Sequence]], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+              setup: Callable[[], Callable[..., Sequence]], also: Sequence[str] = (),
+              block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The ``keep`` columns of every row beside ``results`` computed from its text.
 
     ``results`` is a DDL list of the new columns. ``setup`` runs once in each
-    task and returns a function from a column of texts to the new columns.
+    task and returns a function from a column of texts, followed by the columns
+    in ``also``, to the new columns.
     Other columns are left out, so none can clash with a result.
     """
-    source = df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias(_INPUT))
-    schema = source.drop(_INPUT).schema
+    source = df.select(*[F.col(f"`{c}`") for c in keep], *[F.col(f"`{c}`").alias(f"{_INPUT}_{c}") for c in also],
+                       F.col(f"`{text}`").cast("string").alias(_INPUT))
+    schema = df.select(*[F.col(f"`{c}`") for c in keep]).schema
     for field in df.sparkSession.createDataFrame([], results).schema:
         schema = schema.add(field)
 
@@ -53,8 +56,9 @@ def map_texts(df: DataFrame, text: str, keep: Sequence[str], results: str,
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             for start, stop in split_blocks(texts, block_bytes):
-                kept = [batch.column(i).slice(start, stop - start) for i in range(batch.num_columns - 1)]
-                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(texts.slice(start, stop - start))]
-                yield pa.RecordBatch.from_arrays(kept + new, names=schema.names)
+                rest = [batch.column(i).slice(start, stop - start) for i in range(batch.num_columns - 1)]
+                new = compute(texts.slice(start, stop - start), *rest[len(keep):])
+                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in new]
+                yield pa.RecordBatch.from_arrays(rest[:len(keep)] + new, names=schema.names)
 
     return source.mapInArrow(run, schema)
