@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tenantcast.llm import (
-    decontamination, language_id, line_dedup, page_text, piece_encoding, quality_rules, span_dedup,
-    token_counts, toxicity,
+    decontamination, language_id, line_dedup, page_text, piece_encoding, quality_rules, similarity_join,
+    span_dedup, token_counts, toxicity,
 )
 from tenantcast.llm.text_blocks import map_texts
 from tenantcast.sources.tables import read_table
@@ -59,8 +59,8 @@ def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataF
     return line_dedup.remove_spread_lines(read_table(spark, source_dir, "documents"))
 
 
-def piece_encoding_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Digests of every document's piece ids and of the text they decode to."""
+def encode_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's piece ids, and digest of the text they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def setup():
@@ -77,8 +77,12 @@ def piece_encoding_digests(spark: SparkSession, source_dir: str, tokenizer_dir:
 
         return digest
 
-    return map_texts(read_table(spark, source_dir, "documents"), "text", ["doc_id"],
-                     "n_tokens long, ids_sha256 string, decoded_sha256 string", setup)
+    return map_texts(documents, "text", ["doc_id"], "n_tokens long, ids_sha256 string, decoded_sha256 string", setup)
+
+
+def piece_encoding_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's piece encoding, there and back."""
+    return encode_digests(read_table(spark, source_dir, "documents"))
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,3 +101,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(read_table(spark, source_dir, "pages"))
+
+
+def similar_document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classes of documents whose four-word n-grams agree to 85 percent."""
+    return similarity_join.similar_documents(read_table(spark, source_dir, "documents"))
