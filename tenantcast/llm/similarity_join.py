@@ -21,7 +21,7 @@ differ in no more bits than their sets differ in n-grams.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -39,6 +39,9 @@ from tenantcast.session import new_work_dir
 SAMPLE_TEXTS = 20_000
 FREQUENT = 8
 
+# Bits of the sketch that candidates get besides the short one.
+WIDE_BITS = 8192
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,8 +124,8 @@ class SignatureScheme:
         return np.unique(np.concatenate(found))
 
 
-def _signature_rows(texts: DataFrame, scheme: SignatureScheme, length: int) -> DataFrame:
-    """(signature, set_code) of every text with words."""
+def _describe_sets(texts: DataFrame, scheme: SignatureScheme, length: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Identity, size, sketch and signatures of every text's set beside its ``keep`` columns."""
     shared = texts.sparkSession.sparkContext.broadcast(scheme)
 
     def setup():
@@ -130,22 +133,24 @@ def _signature_rows(texts: DataFrame, scheme: SignatureScheme, length: int) -> D
 
         def compute(texts: pa.Array):
             sets = [shingles(t or "", length) for t in texts.to_pylist()]
+            check = [int(mix(mix(s) ^ _ODD).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
             signs = [scheme.signatures(s).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
-            return [_code(s) for s in sets], pa.array(signs, pa.list_(pa.int64()))
+            return ([_code(s) for s in sets], check, [len(s) for s in sets], *np.array([_parity(s) for s in sets]).T,
+                    pa.array(signs, pa.list_(pa.int64())))
 
         return compute
 
-    rows = map_texts(texts, "text", [], "set_code long, signatures array<long>", setup)
-    return rows.select(F.explode("signatures").alias("signature"), "set_code")
+    return map_texts(texts, "text", keep, "set_code long, set_check long, n long, " + ", ".join(f"{p} long" for p in PARITY)
+                     + ", signatures array<long>", setup)
 
 
 PARITY = [f"parity_{i}" for i in range(4)]
 
 
-def _parity(codes: np.ndarray) -> np.ndarray:
-    """Sketch of a set: whether an odd number of its elements falls on each of 256 bits, as four longs."""
-    bits = (mix(codes * np.uint64(3)) % np.uint64(256)).astype(np.int64)
-    return np.packbits(np.bincount(bits, minlength=256).astype(np.uint8) & 1).view(np.int64)
+def _parity(codes: np.ndarray, width: int = 256) -> np.ndarray:
+    """Sketch of a set: whether an odd number of its elements falls on each of ``width`` bits, as longs."""
+    bits = (mix(codes * np.uint64(3)) % np.uint64(width)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=width).astype(np.uint8) & 1).view(np.int64)
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -164,7 +169,7 @@ def _frequent_signatures(texts: DataFrame, count: int, percent: int, length: int
     """Scheme whose order knows the signatures that many sampled texts share."""
     every = max(count // SAMPLE_TEXTS, 1)
     sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-    counted = (_signature_rows(sample, SignatureScheme(percent), length).groupBy("signature").agg(F.count("*").alias("n"))
+    counted = (_describe_sets(sample, SignatureScheme(percent), length).select(F.explode("signatures").alias("signature")).groupBy("signature").agg(F.count("*").alias("n"))
                .filter(F.col("n") >= FREQUENT).toPandas())
     signs = counted["signature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(signs)
@@ -192,35 +197,29 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     texts = df.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("text_key"))
 
-    def setup_sets():
-        def compute(texts: pa.Array):
-            sets = [shingles(t or "", length) for t in texts.to_pylist()]
-            second = [int(mix(mix(s) ^ _ODD).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
-            return [_code(s) for s in sets], second, [len(s) for s in sets], *np.array([_parity(s) for s in sets]).T
-        return compute
-
-    sets = saved(map_texts(texts, "text", ["id", "text_key"], "set_code long, set_check long, n long, " + ", ".join(f"{p} long" for p in PARITY), setup_sets), "sets")
+    scheme = _frequent_signatures(texts.select("text"), texts.count(), percent, length)
+    sets = saved(_describe_sets(texts, scheme, length, ["id", "text_key"]), "sets")
     identity = ["set_code", "set_check", "n"]
     traits = ["set_code", "n", *PARITY]
     # Equal sets are one vertex, named by its smallest id; one of its texts stands for it.
     vertices = saved(sets.filter("n > 0").groupBy(*identity, *PARITY).agg(F.min(F.struct("id", "text_key")).alias("own"), F.min("id").alias("vertex"))
                      .select(*identity, *PARITY, "vertex", "own.*"), "vertices")
 
-    filled = texts.select("text")
-    scheme = _frequent_signatures(filled, sets.count(), percent, length)
-    rows = _signature_rows(filled, scheme, length)
+    rows = sets.select(F.explode("signatures").alias("signature"), "set_code")
     repeated = rows.groupBy("signature").agg(F.count("*").alias("rows")).filter("rows > 1").select("signature")
     shared = saved(rows.join(repeated, "signature", "left_semi").distinct(), "shared")
     leaders = (shared.groupBy("signature").agg(F.min("set_code").alias("first"), F.max("set_code").alias("last")).filter("first < last")
                .select("signature", F.explode(F.array("first", "last")).alias("leader")))
-    met = (shared.join(leaders, "signature").filter("set_code != leader")
-           .select(F.least("leader", "set_code").alias("x"), F.greatest("leader", "set_code").alias("y")).distinct())
+    met = shared.join(leaders, "signature").filter("set_code != leader").select("set_code", "leader").distinct()
     a, b = (vertices.select(*traits).alias(side) for side in "ab")
-    pairs = saved(met.join(a, F.col("x") == F.col("a.set_code")).join(b, F.col("y") == F.col("b.set_code"))
-                  .filter(_may_be_similar(percent)).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "leader-pairs")
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """Edges between the vertices of those pairs that are similar."""
+    # Of all leaders that a set may resemble it is compared with two, so n-grams travel twice at most.
+    chosen = (met.alias("met").join(a, F.col("met.leader") == F.col("a.set_code")).join(b, F.col("met.set_code") == F.col("b.set_code"))
+              .filter(_may_be_similar(percent)).groupBy("met.set_code").agg(F.min("leader").alias("first"), F.max("leader").alias("last"))
+              .select("set_code", F.explode(F.array("first", "last")).alias("leader")))
+    pairs = saved(chosen.select(F.least("leader", "set_code").alias("a"), F.greatest("leader", "set_code").alias("b")).distinct(), "leader-pairs")
+
+    def describe(pairs: DataFrame, value: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
+        """(set_code, vertex, value) of the sets in ``pairs``, named for either side. ``value`` turns a set into 64-bit numbers."""
         wanted = pairs.select(F.col("a").alias("set_code")).union(pairs.select("b")).distinct()
         chosen = vertices.join(wanted, "set_code", "left_semi").select("id", "text_key", "vertex")
         held = texts.join(checked_broadcast(chosen), texts["id"].eqNullSafe(chosen["id"]) & (texts["text_key"] == chosen["text_key"]))
@@ -228,14 +227,27 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
         def setup():
             def compute(texts: pa.Array):
                 sets = [shingles(t, length) for t in texts.to_pylist()]
-                return [_code(s) for s in sets], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+                return [_code(s) for s in sets], pa.array([value(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
             return compute
 
-        grams = saved(map_texts(held.select("vertex", texts["text"]), "text", ["vertex"], "set_code long, grams array<long>", setup), f"{name}-grams")
-        a, b = (grams.select(F.col("set_code").alias(x), F.col("vertex").alias(f"vertex_{x}"), F.col("grams").alias(f"grams_{x}")) for x in "ab")
-        common = F.size(F.array_intersect("grams_a", "grams_b"))
-        together = F.size("grams_a") + F.size("grams_b")
-        return saved(pairs.join(b, "b").join(a, "a").filter(common * (100 + percent) >= together * percent)
+        found = map_texts(held.select("vertex", texts["text"]), "text", ["vertex"], "set_code long, value array<long>", setup)
+        return tuple(found.select(F.col("set_code").alias(x), F.col("vertex").alias(f"vertex_{x}"), F.col("value").alias(f"value_{x}")) for x in "ab")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """Edges between the vertices of those pairs that are similar."""
+        # A wide sketch sorts out large sets, so that n-grams travel for few pairs besides the similar ones.
+        a, b = describe(pairs, lambda s: _parity(s, WIDE_BITS))
+        apart = F.aggregate(F.zip_with("value_a", "value_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+        sizes = vertices.groupBy("set_code").agg(F.max("n").alias("n"))
+        close = saved(pairs.join(b, "b").join(a, "a").select("a", "b", apart.alias("apart"))
+                      .join(sizes.select(F.col("set_code").alias("a"), F.col("n").alias("n_a")), "a")
+                      .join(sizes.select(F.col("set_code").alias("b"), F.col("n").alias("n_b")), "b")
+                      .filter(F.col("apart") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+                      .select("a", "b").distinct(), f"{name}-close")
+        a, b = describe(close, lambda s: s)
+        common = F.size(F.array_intersect("value_a", "value_b"))
+        together = F.size("value_a") + F.size("value_b")
+        return saved(close.join(b, "b").join(a, "a").filter(common * (100 + percent) >= together * percent)
                      .select(F.col("vertex_a").alias("src"), F.col("vertex_b").alias("dst")).distinct(), f"{name}-links")
 
     near = links(pairs, "leader")
