@@ -23,7 +23,7 @@ UNKNOWN = "und"
 LENGTHS = (2, 3, 4)
 BITS = 16
 # Most labelled texts that training reads.
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 3000
 
 
 @dataclass
@@ -56,7 +56,7 @@ def _features(texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         ends = np.array([0, len(data)])
         found = np.concatenate([buckets(data, ends, n, BITS) for n in LENGTHS])
         ids, counts = np.unique(found[found > 0], return_counts=True)
-        out.append((ids, (counts / max(counts.sum(), 1)).astype(np.float32)[:, None]))
+        out.append((ids.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)[:, None]))
     return out
 
 

@@ -8,24 +8,23 @@ remembers failed places, so each is left at most once. The result equals that of
 merging the best-scored pair again and again, in time linear in the text.
 
 White space opens a piece and is never inside one, so words are independent and
-each different word is encoded once per task while it is remembered.
+each different word is encoded once per worker while it is remembered.
 """
 
 from __future__ import annotations
 
 import codecs
+import functools
 import heapq
 import itertools
 import re
-from collections.abc import Sequence
-
 import ahocorasick
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-# Words and pairs remembered in each task.
-MEMORY_WORDS = 300_000
+# Words and pairs remembered in each worker process.
+MEMORY_WORDS = 800_000
 MEMORY_PAIRS = 500_000
 # Longer words are rarely seen again.
 LONGEST_REMEMBERED = 64
@@ -180,3 +179,9 @@ class PieceCoder:
 
 
 codecs.register_error("replace_each_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
+
+
+@functools.lru_cache(maxsize=1)
+def piece_coder(model_path: str) -> PieceCoder:
+    """The coder of a model file. A worker process keeps it, and the words it remembers, for its next tasks."""
+    return PieceCoder(model_path)

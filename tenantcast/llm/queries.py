@@ -64,7 +64,7 @@ def encode_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def setup():
-        coder = piece_encoding.PieceCoder(path)
+        coder = piece_encoding.piece_coder(path)
 
         def digest(texts: pa.Array):
             sizes, ids, decoded = [], [], []

@@ -9,6 +9,7 @@ it from either side. If an overlap holds no such boundary, it is widened.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Sequence
 
@@ -22,7 +23,7 @@ from tenantcast.llm.text_blocks import map_texts
 # Characters of a chunk and of the first overlap tried.
 CHUNK_CHARS = 32768
 OVERLAP_CHARS = 256
-# Encoded words remembered in each task.
+# Encoded words remembered in each worker process.
 MEMORY_WORDS = 400_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -88,6 +89,12 @@ class TokenCounter:
         return [self.count_chunked(t) if c < 0 else c for t, c in zip(texts, counts)]
 
 
+@functools.lru_cache(maxsize=1)
+def token_counter(path: str) -> TokenCounter:
+    """The counter of a tokenizer file. A worker process keeps it, and the words it remembers, for its next tasks."""
+    return TokenCounter(path)
+
+
 def count_tokens(df: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """``n_bytes`` (UTF-8) and ``n_tokens`` of every row's whole text beside its ``keep`` columns.
 
@@ -96,7 +103,7 @@ def count_tokens(df: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc
     """
 
     def setup():
-        counter = TokenCounter(tokenizer_path)
+        counter = token_counter(tokenizer_path)
 
         def count(texts: pa.Array):
             values = [t or "" for t in texts.to_pylist()]
