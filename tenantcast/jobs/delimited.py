@@ -25,7 +25,7 @@ def _layout(spark, source_dir, as_of, vendor_label):
 
 
 def _destination(root: str, as_of, vendor: str, file_name: str):
-    day = RunClock.of(as_of).today.strftime("%Y%m%d")
+    day = RunClock.of(as_of).today.isoformat()
     return lambda tenant: template_path(f"{root}/{CUSTOMER_EXPORT_DIR}/{file_name}",
                                         tenant_id=tenant, vendor=vendor, date=day)
 
@@ -44,7 +44,7 @@ def delimited_round_trip(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     root = output_root or new_work_dir(spark, "customer_exports")
     layout = _layout(spark, source_dir, as_of, vendor_label)
     publish_partitioned(spark, layout, f"{root}/_staging",
-                        _destination(root, as_of, vendor_label.lower(), CUSTOMER_EXPORT_FILE), files="single")
+                        _destination(root, as_of, vendor_label.lower(), CUSTOMER_EXPORT_FILE))
     return read_lines(spark, f"{root}/archive", layout.columns, CUSTOMER_EXPORT_FILE)
 
 

@@ -15,11 +15,13 @@ from tenantcast.sources.tables import read_table
 
 
 def validate_vendor_prospects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write failing checks to ``<output_dir>/quarantine`` and passing rows to
-    ``<output_dir>/clean``; return the quarantine table."""
+    """Write failing checks to ``<output_dir>/quarantine``, the whole failing rows to
+    ``<output_dir>/quarantined_rows`` and passing rows to ``<output_dir>/clean``;
+    return the quarantine table."""
     out = output_dir or new_work_dir(spark, "validate_vendor_prospects")
     prospects = read_table(spark, source_dir, "prospects")
     quality.prospect_checks(prospects).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quality.failing_prospects(prospects).write.mode("overwrite").parquet(f"{out}/quarantined_rows")
     quality.passing_prospects(prospects).write.mode("overwrite").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/quarantine")
 

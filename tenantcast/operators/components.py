@@ -45,27 +45,23 @@ def _materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of the
     same type (both directions need not be present). Returns ``(v, component)``.
-    Raises if the rounds do not converge rather than returning partial labels.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = _materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         nxt = _materialize(_small_star(_large_star(current)))
         # Both edge sets are distinct, so one outer join finds any difference.
         changed = not (nxt.withColumn("__n", F.lit(True))
                        .join(current.withColumn("__c", F.lit(True)), ["src", "dst"], "full_outer")
                        .filter(F.col("__n").isNull() | F.col("__c").isNull()).isEmpty())
         current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every non-root vertex has one edge to its root.
     labels = current.groupBy("src").agg(F.min("dst").alias("component"))
     return (vertices.select("v").distinct()

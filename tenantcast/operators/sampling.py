@@ -25,7 +25,9 @@ def sample_per_group(df: DataFrame, by: Sequence[str], k: int, seed: int,
     keep (default ``10 + 4 * sqrt(k)``, about four standard deviations).
     """
     by = list(by)
-    scored = df.withColumn("__draw", F.rand(seed))
+    # The draw comes from the seed and the row's content, so partitioning doesn't matter.
+    content = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])
+    scored = df.withColumn("__draw", F.xxhash64(content, F.lit(seed)) / F.lit(2.0 ** 64) + 0.5)
     sizes = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
     extra = 10.0 + 4.0 * float(k) ** 0.5 if margin is None else float(margin)
     keep = F.lit(max(float(k) + extra, 1.0))

@@ -103,7 +103,7 @@ def mailing_list_changes(mailing: DataFrame, as_of) -> DataFrame:
                .filter((F.col(TS) == F.col("current_load")) | (F.col(TS) == F.col("previous_load")))
                .groupBy("tenant_id", "list_id", "customer_key")
                .agg(F.max((F.col(TS) == F.col("current_load")).cast("int")).alias("in_current"),
-                    F.max((F.col(TS) == F.col("previous_load")).cast("int")).alias("in_previous"),
+                    F.max(F.coalesce(F.col(TS) == F.col("previous_load"), F.lit(False)).cast("int")).alias("in_previous"),
                     F.first("current_load").alias("current_load"),
                     F.first("previous_load").alias("previous_load")))
     change = (F.when((F.col("in_current") == 1) & (F.col("in_previous") == 0), F.lit("ADDED"))

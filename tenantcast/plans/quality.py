@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # A stored move date: four digits, '-', a month 00-12, '-', a day 00-31.
 MOVE_DATE_SHAPE = r"^[0-9]{4}-(0[0-9]|1[0-2])-([0-2][0-9]|3[01])\z"
@@ -26,11 +26,19 @@ def prospect_checks(prospects: DataFrame) -> DataFrame:
                              F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("check")))
 
 
+def _passes() -> Column:
+    md, zc, em = F.col("move_date"), F.col("zipcode"), F.col("email")
+    return (F.coalesce(F.rtrim("prospect_key") != F.lit(""), F.lit(True))
+            & (md.isNull() | (md == F.lit("0000-00-00")) | md.rlike(MOVE_DATE_SHAPE))
+            & (zc.isNull() | zc.rlike(ZIP_SHAPE))
+            & (em.isNull() | em.rlike(EMAIL_SHAPE)))
+
+
 def passing_prospects(prospects: DataFrame) -> DataFrame:
     """Prospect rows that fail no check, unchanged."""
-    md, zc, em = F.col("move_date"), F.col("zipcode"), F.col("email")
-    ok = (F.coalesce(F.rtrim("prospect_key") != F.lit(""), F.lit(True))
-          & (md.isNull() | (md == F.lit("0000-00-00")) | md.rlike(MOVE_DATE_SHAPE))
-          & (zc.isNull() | zc.rlike(ZIP_SHAPE))
-          & (em.isNull() | em.rlike(EMAIL_SHAPE)))
-    return prospects.filter(ok)
+    return prospects.filter(_passes())
+
+
+def failing_prospects(prospects: DataFrame) -> DataFrame:
+    """Prospect rows that fail a check, with all their columns."""
+    return prospects.filter(~_passes())

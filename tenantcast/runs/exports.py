@@ -81,7 +81,7 @@ def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders:
                 done = publish_partitioned(spark, data.withColumn("__file", F.lit(ALL_TENANTS)), staging,
                                            lambda _: target, key="__file", columns=data.columns)
                 status = "SUCCESS" if done else "EMPTY"
-                statuses += [(t, status, None if done else "No results to export!") for t in runnable]
+                statuses += [(t, status, None if done else "the tenant has no rows") for t in runnable]
             else:
                 wanted = spark.createDataFrame([(t,) for t in runnable], "tenant_id bigint")
                 # a join on a named column moves it first; keep the layout's order
@@ -89,9 +89,9 @@ def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders:
                 done = {p.tenant_id for p in publish_partitioned(spark, chosen, staging,
                                                                  lambda t: destinations[t])}
                 statuses += [(t, "SUCCESS" if t in done else "EMPTY",
-                              None if t in done else "No results to export!") for t in runnable]
+                              None if t in done else "the tenant has no rows") for t in runnable]
         except Exception as error:  # the whole step failed for every tenant in it
-            statuses += [(t, "ERROR", str(error)[:500]) for t in runnable]
+            statuses += [(t, "ERROR", str(error)) for t in runnable]
         skip |= {t for t, status, _ in statuses if status != "SUCCESS"}
         table = spark.createDataFrame(statuses, "tenant_id bigint, status string, error string")
         joined = requests.join(table, requests["tenant_id"].eqNullSafe(table["tenant_id"]))
@@ -118,7 +118,7 @@ def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
         F.when((F.col("route_status") == "ERROR") & (F.col("step") > 1), F.lit("SKIPPED"))
          .otherwise(F.col("route_status")).alias("status"),
         F.when(F.col("route_status") == "UNKNOWN_KEY",
-               F.concat(F.lit("export_file_key "), F.coalesce("export_key", F.lit("None")), F.lit(" not found!")))
+               F.concat(F.lit("the catalog has no key "), F.coalesce("export_key", F.lit("null"))))
          .when(F.col("route_status") == "ERROR", F.lit("no tenant in request"))
          .cast("string").alias("error"))]
     todo = routed.filter(F.col("route_status").isNull())
@@ -154,11 +154,14 @@ def export_row_counts(spark: SparkSession, source_dir: str, catalog: DataFrame,
                .filter(~F.col("dataset").isin(*sorted(ALL_TENANT_DATASETS)))
                .select("export_key", "step", "export_name", "vendor", "dataset")
                .orderBy("export_key", "step").collect())
+    unknown = sorted({e.dataset for e in entries if e.dataset not in builders})
+    if unknown:
+        raise ValueError(f"the catalog names unknown datasets: {', '.join(unknown)}")
     parts = [builders[e.dataset](e.vendor.upper()).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(e.export_key).alias("export_key"), F.lit(e.step).alias("step"),
                      F.lit(e.export_name).alias("export_name"), F.lit(e.dataset).alias("dataset"),
                      "tenant_id", "rows")
-             for e in entries if e.dataset in builders]
+             for e in entries]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

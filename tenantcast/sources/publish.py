@@ -11,6 +11,7 @@ passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,21 +32,17 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(conf), conf
 
 
-def staged_tenants(spark: SparkSession, staging: str, key: str = "tenant_id") -> dict[int, list[str]]:
-    """Tenant id -> its staged part files, from the staging folder's listing."""
-    jvm, root, fs, _ = _fs(spark, staging)
-    out: dict[int, list[str]] = {}
-    if not fs.exists(root):
-        return out
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{key}="):
-            value = name.split("=", 1)[1]
-            if value == "__HIVE_DEFAULT_PARTITION__":
-                continue
-            files = [f.getPath().toString() for f in fs.listStatus(status.getPath())
-                     if f.getPath().getName().startswith("part-")]
-            out[int(value)] = sorted(files)
+def staged_tenants(spark: SparkSession, staging: str, key: str = "tenant_id") -> dict[int, dict[int, str]]:
+    """Tenant id -> file number -> staged file, from the staging folder's listing."""
+    _, root, fs, _ = _fs(spark, staging)
+    out: dict[int, dict[int, str]] = {}
+    found = fs.listFiles(root, True) if fs.exists(root) else None
+    while found is not None and found.hasNext():
+        path = found.next().getPath()
+        tenant = path.getParent().getParent().getName().removeprefix(f"{key}=")
+        if path.getName().startswith("part-") and tenant != "__HIVE_DEFAULT_PARTITION__":
+            number = int(path.getParent().getName().removeprefix("file_number="))
+            out.setdefault(int(tenant), {})[number] = path.toString()
     return out
 
 
@@ -60,6 +57,12 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(src, dst, options)
 
 
+def _empty(spark: SparkSession, target: str) -> None:
+    """Put an empty file at ``target``, in place of an earlier one."""
+    _, path, fs, _ = _fs(spark, target)
+    fs.create(path, True).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging), never a caller's path."""
     _, hpath, fs, _ = _fs(spark, path)
@@ -68,26 +71,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def publish_partitioned(spark: SparkSession, df: DataFrame, staging: str,
-                        destination: Callable[[int], str], files: str = "auto",
+                        destination: Callable[[int], str], files: int = 1,
                         key: str = "tenant_id", columns: Sequence[str] | None = None) -> list[Published]:
-    """Write ``df`` as delimited lines and move each tenant's file to ``destination(tenant)``.
+    """Write ``df`` as delimited lines and move each tenant's files to ``destination(tenant)``.
 
-    ``files`` is passed to ``write_delimited``. A tenant written as one file
-    is published at ``destination(tenant)``; a tenant split over several
-    files (``auto`` for an oversized tenant, or ``parts``) is published as
-    numbered files ``<destination>.<n>``, so no tenant has to pass through a
-    single task.
+    ``files`` alone decides the layout, never the amount of data: one file is
+    published as the destination itself, several as ``<destination>.<n>`` for
+    every n below ``files``, empty ones included. A rerun with the same option so
+    replaces all that the earlier run published. Files are moved in parallel.
     """
     write_delimited(df, staging, key=key, files=files, columns=columns)
-    published = []
+    published, moves = [], []
     for tenant, parts in staged_tenants(spark, staging, key).items():
         target = destination(tenant)
-        if len(parts) == 1:
-            _move(spark, parts[0], target)
-        else:
-            for i, f in enumerate(parts):
-                _move(spark, f, f"{target}.{i:05d}")
-        published.append(Published(tenant, target))
+        names = [target] if files == 1 else [f"{target}.{n:05d}" for n in range(files)]
+        moves += [(parts.get(n), name) for n, name in enumerate(names)]
+        published += [Published(tenant, name) for name in names]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda m: _move(spark, *m) if m[0] else _empty(spark, m[1]), moves))
     remove_own(spark, staging)
     return published
 
@@ -98,17 +99,3 @@ def template_path(template: str, **values) -> str:
     for k, v in values.items():
         out = out.replace("{" + k + "}", str(v))
     return out
-
-
-def tenants_with_rows(df: DataFrame) -> DataFrame:
-    """Per-tenant row counts of a result, for deciding which tenants are empty."""
-    return df.groupBy("tenant_id").count()
-
-
-def require_rows(counts: DataFrame, requested: DataFrame) -> DataFrame:
-    """Requested tenants whose result is empty: those are failed, not published."""
-    return requested.select("tenant_id").distinct().join(counts, "tenant_id", "left_anti")
-
-
-__all__: Sequence[str] = ["Published", "publish_partitioned", "staged_tenants", "template_path",
-                          "require_rows", "tenants_with_rows", "remove_own"]

@@ -5,6 +5,8 @@ import datetime as dt
 import glob
 import io
 import os
+
+import pytest
 from collections import Counter
 from decimal import Decimal
 
@@ -113,22 +115,24 @@ def test_decode_trigger_shapes(spark):
     ]
 
 
-def test_oversized_tenant_is_split_into_numbered_files(spark, scratch):
-    # made-up rows: tenant 1 holds most of them
-    df = spark.range(60000).select(
-        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 10).cast("bigint").alias("tenant_id"),
-        F.sha2(F.col("id").cast("string"), 256).alias("v"))
-    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
-    try:
-        published = publish_partitioned(spark, df, f"{scratch}/stage", lambda t: f"{scratch}/out/{t}/file.txt")
-    finally:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
-    assert sorted(p.tenant_id for p in published) == [1, 7, 8, 9]
-    hot = sorted(glob.glob(f"{scratch}/out/1/file.txt.*"))
-    assert len(hot) > 1 and not os.path.exists(f"{scratch}/out/1/file.txt")
-    lines = sum(open(f, newline="").read().count("\r\n") for f in glob.glob(f"{scratch}/out/*/file.txt*"))
-    assert lines == 60000
+@pytest.mark.parametrize("files", [1, 3])
+def test_rerun_replaces_all_published_files(spark, scratch, files):
+    def publish(rows, run):
+        df = spark.range(rows).select(F.lit(1).cast("bigint").alias("tenant_id"), F.col("id").cast("string").alias("v"))
+        done = publish_partitioned(spark, df, f"{scratch}/stage{run}", lambda t: f"{scratch}/out/{t}/file.txt", files=files)
+        found = sorted(glob.glob(f"{scratch}/out/1/file.txt*"))
+        assert sorted(p.path for p in done) == found or not rows
+        assert len(found) == files
+        return sum(open(f, newline="").read().count("\r\n") for f in found)
+
+    assert [publish(rows, run) for run, rows in enumerate([5000, 1, 300])] == [5000, 1, 300]
+    assert publish(0, "last") == 300  # an empty run leaves the earlier files
+
+
+def test_sample_does_not_depend_on_partitioning(spark):
+    df = spark.range(5000).select((F.col("id") % 3).alias("tenant_id"), "id")
+    one, many = (sorted(map(tuple, sample_per_group(df.repartition(n), ["tenant_id"], 20, seed=5).collect())) for n in (1, 7))
+    assert one == many and len(one) == 60
 
 
 def test_sample_falls_back_for_short_groups(spark):

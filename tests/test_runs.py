@@ -51,7 +51,7 @@ def test_failures_are_per_tenant_and_skip_later_steps(spark, scratch):
     got = _statuses(runs.export_outcomes(spark, source, output_root=out))
     assert got == {(1, 1): "SUCCESS", (1, 2): "SUCCESS", (2, 1): "SUCCESS", (2, 2): "EMPTY",
                    (3, 1): "EMPTY", (3, 2): "SKIPPED"}
-    crosswalk = f"{out}/b/archive/prospects_customer_mapping/1/vendor_pv/20261215/prospects_customer_mapping.txt"
+    crosswalk = f"{out}/b/archive/prospects_customer_mapping/1/vendor_pv/2026-12-15/prospects_customer_mapping.txt"
     first = open(crosswalk, newline="").read()
     assert first.startswith("P1\x1fC1\x1f1\x1fPV\x1f2026-12-01\x1f")
     # a rerun where tenant 1 lost its customers keeps its earlier crosswalk file
@@ -72,7 +72,7 @@ def test_unknown_keys_and_events_get_outcomes(spark, scratch):
     events.write.mode("overwrite").parquet(f"{source}/trigger_events.parquet")
     got = {(r.event_id, r.step): (r.status, r.error) for r in
            runs.export_outcomes(spark, source, output_root=os.path.join(scratch, "out")).collect()}
-    assert got[(10, None)] == ("UNKNOWN_KEY", "export_file_key Vendor_Customers not found!")
+    assert got[(10, None)] == ("UNKNOWN_KEY", "the catalog has no key Vendor_Customers")
     assert got[(11, None)][0] == "UNKNOWN_EVENT"
     assert got[(12, 1)][0] == "ERROR" and got[(12, 2)][0] == "SKIPPED"
 

@@ -156,3 +156,11 @@ def test_referral_report_from_summary_groups_equals_direct(spark):
         derived = subscriptions.referral_fee_summary_from_groups(groups, as_of, true_counts)
         direct = subscriptions.referral_fee_summary(subs, providers, payments, as_of, true_counts)
         assert derived.exceptAll(direct).count() == 0 and direct.exceptAll(derived).count() == 0
+
+
+def test_members_of_a_first_load_are_added(spark):
+    from tenantcast.plans.loads import mailing_list_changes
+    rows = [(1, "c1", "L", "5", dt.datetime(2026, 12, 15, 8)), (1, "c2", "L", "5", dt.datetime(2026, 12, 15, 8))]
+    mailing = spark.createDataFrame(rows, "list_id bigint, customer_key string, list_name string, tenant_id string, load_date_time timestamp_ntz")
+    got = mailing_list_changes(mailing.withColumn("tenant_id", mailing["tenant_id"].cast("bigint")), "2026-12-15 12:00:00").collect()
+    assert {(r.customer_key, r.change) for r in got} == {("c1", "ADDED"), ("c2", "ADDED")}

@@ -9,7 +9,6 @@ import re
 
 
 from tenantcast.sources.jdbc import scan_table, scan_tenants
-from tenantcast.sources.publish import require_rows, tenants_with_rows
 from tenantcast.sources.sql import sql_extract
 
 SCHEMA = "tenant_id bigint, customer_key string, data_load_date timestamp_ntz"
@@ -50,13 +49,6 @@ def test_sql_extract_binds_values_and_table_names(spark):
     assert sorted(r.customer_key for r in df.collect()) == ["C2-0", "C2-1"]
 
 
-def test_require_rows_lists_empty_tenants(spark):
-    result = spark.createDataFrame(_rows(1, 2), SCHEMA)
-    requested = spark.createDataFrame([(1,), (2,)], "tenant_id bigint")
-    empty = require_rows(tenants_with_rows(result), requested)
-    assert [r.tenant_id for r in empty.collect()] == [2]
-
-
 def test_read_tenants_prunes_tenant_folders(spark, scratch):
     from tenantcast.sources.tables import read_tenants
 
