@@ -23,7 +23,7 @@ UNKNOWN = "und"
 LENGTHS = (2, 3, 4)
 BITS = 16
 # Most labelled texts that training reads.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 
 
 @dataclass
