@@ -1,4 +1,4 @@
-"""Scalar expressions shared by the export and report jobs.
+"""Scalar expressions shared by the feed and report jobs.
 
 All are built from Spark's own functions so they stay inside whole-stage
 code generation; none is a Python UDF.
@@ -10,7 +10,7 @@ from pyspark.sql import Column, functions as F
 
 from tenantcast.functions.clock import RunClock
 
-# Text removed from mailing-list names before export, matched exactly.
+# Text removed from mailing-list names before feed, matched exactly.
 ENTITY_TAG = "[Entity]"
 # The zero date some vendor feeds store for an unknown move date.
 ZERO_DATE = "0000-00-00"

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantcast.functions.clock import RunClock
 from tenantcast.jobs import DEFAULT_AS_OF
 from tenantcast.operators.sampling import sample_per_group
-from tenantcast.plans import exports as plans
+from tenantcast.plans import feeds as plans
 from tenantcast.session import new_work_dir
 from tenantcast.sources.delimited import delimited_lines as render_lines, read_lines
 from tenantcast.sources.publish import publish_partitioned, template_path
 from tenantcast.sources.tables import read_table
 
-# Where a tenant's customer export lives below an output root, and its file name.
-CUSTOMER_EXPORT_DIR = "archive/vendor_sourced_customer_data/{tenant_id}/vendor_{vendor}/{date}"
-CUSTOMER_EXPORT_FILE = "vendor_sourced_customer_data.txt"
+# Where a tenant's customer feed lives below an output root, and its file name.
+CUSTOMER_FEED_DIR = "archive/vendor_sourced_customer_data/{tenant_id}/vendor_{vendor}/{date}"
+CUSTOMER_FEED_FILE = "vendor_sourced_customer_data.txt"
 CUSTOMER_PREVIEW_FILE = "vendor_sourced_customer_data_preview.txt"
 
 
@@ -26,7 +26,7 @@ def _layout(spark, source_dir, as_of, vendor_label):
 
 def _destination(root: str, as_of, vendor: str, file_name: str):
     day = RunClock.of(as_of).today.isoformat()
-    return lambda tenant: template_path(f"{root}/{CUSTOMER_EXPORT_DIR}/{file_name}",
+    return lambda tenant: template_path(f"{root}/{CUSTOMER_FEED_DIR}/{file_name}",
                                         tenant_id=tenant, vendor=vendor, date=day)
 
 
@@ -41,21 +41,21 @@ def delimited_round_trip(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
                          output_root: str | None = None) -> DataFrame:
     """Publish the customer layout as one delimited file per tenant, then read
     the published files back with the layout's all-text schema."""
-    root = output_root or new_work_dir(spark, "customer_exports")
+    root = output_root or new_work_dir(spark, "customer_feeds")
     layout = _layout(spark, source_dir, as_of, vendor_label)
     publish_partitioned(spark, layout, f"{root}/_staging",
-                        _destination(root, as_of, vendor_label.lower(), CUSTOMER_EXPORT_FILE))
-    return read_lines(spark, f"{root}/archive", layout.columns, CUSTOMER_EXPORT_FILE)
+                        _destination(root, as_of, vendor_label.lower(), CUSTOMER_FEED_FILE))
+    return read_lines(spark, f"{root}/archive", layout.columns, CUSTOMER_FEED_FILE)
 
 
 def sampled_tenant_preview(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                            vendor_label: str = plans.PRIMARY_VENDOR_LABEL, k: int = 100, seed: int = 17,
                            output_root: str | None = None) -> DataFrame:
     """A uniform random sample of ``min(k, n)`` customer layout rows per tenant,
-    published as a preview file next to each tenant's customer export."""
+    published as a preview file next to each tenant's customer feed."""
     layout = _layout(spark, source_dir, as_of, vendor_label)
     sample = sample_per_group(layout, ["tenant_id"], k, seed)
-    root = output_root or new_work_dir(spark, "customer_exports")
+    root = output_root or new_work_dir(spark, "customer_feeds")
     publish_partitioned(spark, sample, f"{root}/_staging_preview",
                   _destination(root, as_of, vendor_label.lower(), CUSTOMER_PREVIEW_FILE))
     return sample

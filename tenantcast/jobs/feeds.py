@@ -1,11 +1,11 @@
-"""Jobs for the export datasets (layouts and daily snapshots)."""
+"""Jobs for the feed datasets (layouts and daily snapshots)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantcast.jobs import DEFAULT_AS_OF
-from tenantcast.plans import exports as plans
+from tenantcast.plans import feeds as plans
 from tenantcast.sources.tables import read_table
 
 

@@ -25,7 +25,7 @@ def tenant_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stale_tenants(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Tenants with no campaign or mailing-list load on the run day, whose daily export would be empty."""
+    """Tenants with no campaign or mailing-list load on the run day, whose daily feed would be empty."""
     return loads.stale_tenants(_feeds(spark, source_dir), as_of)
 
 
@@ -35,7 +35,7 @@ def mailing_list_changes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 
 
 def mailing_list_sizes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Distinct members and exported name of each list in the tenant's latest load today."""
+    """Distinct members and published name of each list in the tenant's latest load today."""
     return loads.mailing_list_sizes(read_table(spark, source_dir, "mailing_list"), as_of)
 
 

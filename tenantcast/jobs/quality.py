@@ -1,4 +1,4 @@
-"""Validation jobs that quarantine rows the exports and reports would mishandle.
+"""Validation jobs that quarantine rows the feeds and reports would mishandle.
 
 Failing rows go to a quarantine table and, for prospects, passing rows to a
 clean table, both under a caller-given folder (by default a fresh folder in

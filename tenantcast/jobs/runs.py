@@ -1,12 +1,12 @@
-"""Jobs for trigger-driven export runs over the landed tables."""
+"""Jobs for trigger-driven feed runs over the landed tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tenantcast.jobs import DEFAULT_AS_OF
-from tenantcast.runs.exports import export_group
-from tenantcast.runs.exports import export_row_counts as row_counts
+from tenantcast.runs.feeds import feed_group
+from tenantcast.runs.feeds import feed_row_counts as row_counts
 from tenantcast.runs.routing import route_requests as route
 from tenantcast.runs.triggers import decode_triggers as decode
 from tenantcast.session import new_work_dir
@@ -14,24 +14,24 @@ from tenantcast.sources.tables import read_table
 
 
 def decode_triggers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trigger events decoded into export requests (tenant and export key per record)."""
+    """Trigger events decoded into feed requests (tenant and feed key per record)."""
     return decode(read_table(spark, source_dir, "trigger_events"))
 
 
 def route_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Requests expanded through the export catalog into ordered exports with destinations."""
+    """Requests expanded through the feed catalog into ordered feeds with destinations."""
     return route(decode_triggers(spark, source_dir), read_table(spark, source_dir, "export_catalog"), as_of)
 
 
-def export_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+def feed_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                     output_root: str | None = None) -> DataFrame:
-    """Run every requested export once for all its tenants, publish the files
+    """Run every requested feed once for all its tenants, publish the files
     under ``output_root`` and return the outcome of each request and step."""
-    root = output_root or new_work_dir(spark, "exports")
+    root = output_root or new_work_dir(spark, "feeds")
     routed = route(decode_triggers(spark, source_dir).dropDuplicates(["tenant_id", "export_key", "event_id", "record"]),
                    read_table(spark, source_dir, "export_catalog"), as_of)
     routed = routed.withColumn("destination", _rooted(root)).persist()
-    outcomes = export_group(spark, source_dir, routed, as_of, f"{root}/_staging")
+    outcomes = feed_group(spark, source_dir, routed, as_of, f"{root}/_staging")
     outcomes.write.mode("overwrite").parquet(f"{root}/_outcomes")
     routed.unpersist()
     return spark.read.parquet(f"{root}/_outcomes")
@@ -41,6 +41,6 @@ def _rooted(root: str):
     return F.when(F.col("destination").isNotNull(), F.concat(F.lit(root + "/"), F.col("destination")))
 
 
-def export_row_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rows each tenant-scoped export in the catalog would publish per tenant."""
+def feed_row_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rows each tenant-scoped feed in the catalog would publish per tenant."""
     return row_counts(spark, source_dir, read_table(spark, source_dir, "export_catalog"), as_of)

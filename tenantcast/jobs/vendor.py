@@ -36,7 +36,7 @@ def person_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prospect_move_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prospects per tenant by change-of-address month as the export renders it."""
+    """Prospects per tenant by change-of-address month as the feed renders it."""
     return vendor.prospect_move_summary(read_table(spark, source_dir, "prospects"))
 
 
@@ -94,7 +94,7 @@ def approx_distance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_top_list_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten most frequent exported mailing-list names with their row counts."""
+    """The ten most frequent published mailing-list names with their row counts."""
     return approx.approx_top_list_names(read_table(spark, source_dir, "mailing_list"))
 
 

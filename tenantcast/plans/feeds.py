@@ -1,4 +1,4 @@
-"""The export datasets: vendor records conformed to fixed positional layouts
+"""The feed datasets: vendor records conformed to fixed positional layouts
 and the daily latest-load snapshots.
 
 Every function is a lazy transform over all tenants; the tenant is a column,
@@ -19,7 +19,7 @@ from tenantcast.schemas import (
     PROSPECT_LAYOUT,
 )
 
-# Default vendor labels written into the rows of each export.
+# Default vendor labels written into the rows of each feed.
 PRIMARY_VENDOR_LABEL = "PRIMEVEND"
 ALT_VENDOR_LABEL = "ALTVEND"
 CAMPAIGN_VENDOR_LABEL = "CAMPVEND"

@@ -113,7 +113,7 @@ def mailing_list_changes(mailing: DataFrame, as_of) -> DataFrame:
 
 
 def mailing_list_sizes(mailing: DataFrame, as_of) -> DataFrame:
-    """Distinct members and exported name of each list in the tenant's latest load today."""
+    """Distinct members and published name of each list in the tenant's latest load today."""
     clock = RunClock.of(as_of)
     rows = latest_batch(mailing, TS, clock)
     return (rows.groupBy("tenant_id", "list_id")

@@ -1,4 +1,4 @@
-"""Row checks that quarantine malformed vendor rows before they are exported."""
+"""Row checks that quarantine malformed vendor rows before they are published."""
 
 from __future__ import annotations
 

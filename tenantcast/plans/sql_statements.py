@@ -13,7 +13,7 @@ from string import Template
 from tenantcast.functions.clock import RunClock
 from tenantcast.jobs import DEFAULT_AS_OF, DEFAULT_PROVIDER
 from tenantcast.jobs.subscriptions import DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH
-from tenantcast.plans.exports import ALT_VENDOR_LABEL, CAMPAIGN_VENDOR_LABEL, PRIMARY_VENDOR_LABEL
+from tenantcast.plans.feeds import ALT_VENDOR_LABEL, CAMPAIGN_VENDOR_LABEL, PRIMARY_VENDOR_LABEL
 
 # Vendor label each layout query writes by default.
 VENDOR_LABELS = {

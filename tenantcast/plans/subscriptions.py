@@ -118,7 +118,7 @@ def referral_fee_summary(subs: DataFrame, providers: DataFrame, payments: DataFr
                          true_counts: bool = False) -> DataFrame:
     """Monthly referral report: one row per distinct (tenant, subscription level).
 
-    Computed with a single aggregation; an export run that also produces the
+    Computed with a single aggregation; a feed run that also produces the
     partner summary derives it from the shared summary groups instead.
     """
     clock = RunClock.of(as_of)

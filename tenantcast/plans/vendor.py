@@ -67,7 +67,7 @@ def person_id_conflicts(prospects: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def prospect_move_summary(prospects: DataFrame) -> DataFrame:
-    """Prospects per tenant by move month as the export renders it."""
+    """Prospects per tenant by move month as the feed renders it."""
     return (prospects.groupBy("tenant_id", year_month("move_date").alias("move_month"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("move_flag") == F.lit("Y"), F.lit(1))).alias("movers")))

@@ -1,3 +1,3 @@
-"""Event-driven export runs: decode trigger events, route them through the
-export catalog, produce and publish each export, and record an outcome for
-every request and export."""
+"""Event-driven feed runs: decode trigger events, route them through the
+feed catalog, produce and publish each feed, and record an outcome for
+every request and feed."""

@@ -1,6 +1,6 @@
-"""Producing, publishing and reporting routed exports.
+"""Producing, publishing and reporting routed feeds.
 
-For every (export key, step) that has requests, the dataset is computed once
+For every (feed key, step) that has requests, the dataset is computed once
 for all requesting tenants (a left-semi join on the requested tenants),
 rendered as delimited lines and published per tenant. Steps run in order; a
 tenant whose step fails or is empty skips its later steps, and its earlier
@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantcast.plans import exports as layouts
+from tenantcast.plans import feeds as layouts
 from tenantcast.plans import subscriptions as reports
 from tenantcast.runs.routing import ALL_TENANT_DATASETS
 from tenantcast.sources.publish import publish_partitioned
@@ -64,7 +64,7 @@ def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str,
 
 def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders: dict, staging_root: str,
                    index: int) -> list[DataFrame]:
-    """Run one export key's steps in order; a tenant's failure skips its later steps."""
+    """Run one feed key's steps in order; a tenant's failure skips its later steps."""
     outcomes, skip = [], set()
     for n, s in enumerate(steps):
         requests = todo.filter((F.col("export_key") == s.export_key) & (F.col("step") == s.step))
@@ -101,12 +101,12 @@ def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders:
     return outcomes
 
 
-def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, staging_root: str,
+def feed_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, staging_root: str,
                  provider: str = "Quarry Data Services", parallel_keys: int = 4) -> DataFrame:
-    """Produce and publish every routed export; return one outcome row per
+    """Produce and publish every routed feed; return one outcome row per
     request and step: SUCCESS, EMPTY, ERROR, SKIPPED, UNKNOWN_KEY or UNKNOWN_EVENT.
 
-    Different export keys are independent and run as concurrent Spark jobs
+    Different feed keys are independent and run as concurrent Spark jobs
     (``parallel_keys`` at a time); the steps of one key run in order. The
     routed requests are read once per step, so callers usually persist them
     for the duration of the run.
@@ -141,12 +141,12 @@ def export_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of,
     return result
 
 
-def export_row_counts(spark: SparkSession, source_dir: str, catalog: DataFrame, as_of,
+def feed_row_counts(spark: SparkSession, source_dir: str, catalog: DataFrame, as_of,
                       provider: str = "Quarry Data Services") -> DataFrame:
-    """Rows each tenant-scoped export would publish per tenant for the run:
+    """Rows each tenant-scoped feed would publish per tenant for the run:
     ``(export_key, step, export_name, dataset, tenant_id, rows)``.
 
-    A pre-publish manifest: tenants absent here would get an empty export.
+    A pre-publish manifest: tenants absent here would get an empty feed.
     Each dataset is counted with a map-side combined aggregate per tenant.
     """
     builders = dataset_builders(spark, source_dir, as_of, provider)

@@ -35,7 +35,7 @@ PROSPECT_BODY = (
        "wireless_flag", "decile", "phone_number", "expiration_date"]
 )
 
-# The 46-column prospect export layout with Spark SQL types.
+# The 46-column prospect feed layout with Spark SQL types.
 PROSPECT_LAYOUT = (
     [(c, "string") for c in PROSPECT_BODY[:1]]
     + [("tenant_id", "bigint")]

@@ -1,4 +1,4 @@
-"""Publishing delimited exports to per-tenant paths.
+"""Publishing delimited feeds to per-tenant paths.
 
 Rows are first staged with one folder per tenant (``tenant_id=<id>``) in a
 fresh staging folder, then each tenant's file is renamed to its templated,

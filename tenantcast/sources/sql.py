@@ -1,6 +1,6 @@
 """User-supplied SQL extracts with bound run parameters.
 
-New exports can be declared as SQL over registered tables. Values are bound
+New feeds can be declared as SQL over registered tables. Values are bound
 as named parameters (``:name``) and table names through ``IDENTIFIER(:t)``,
 so nothing from a request is pasted into SQL text.
 """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenantcast.jobs import delimited as jobs
 from tenantcast.operators.sampling import sample_per_group
-from tenantcast.plans.exports import vendor_customers_layout
+from tenantcast.plans.feeds import vendor_customers_layout
 from tenantcast.runs.triggers import decode_triggers
 from tenantcast.sources.delimited import delimited_lines
 from tenantcast.sources.publish import publish_partitioned

@@ -5,12 +5,12 @@ import re
 
 import pytest
 
-from tenantcast.jobs import exports, loads, subscriptions, vendor
+from tenantcast.jobs import feeds, loads, subscriptions, vendor
 from tests.conftest import data_dir
 
 BATCH_JOBS = [
-    exports.prospects_layout, exports.alt_prospects_layout, exports.vendor_customers_layout,
-    exports.campaign_customer_snapshot, exports.mailing_list_snapshot, subscriptions.subscriber_summary,
+    feeds.prospects_layout, feeds.alt_prospects_layout, feeds.vendor_customers_layout,
+    feeds.campaign_customer_snapshot, feeds.mailing_list_snapshot, subscriptions.subscriber_summary,
     subscriptions.referral_fee_summary, subscriptions.subscriber_status, subscriptions.monthly_subscriber_counts_history,
     loads.mailing_list_changes, loads.campaign_flag_changes, loads.campaign_customer_history,
     vendor.branch_prospect_summary, vendor.tenant_activity_summary, vendor.monthly_payment_totals,
@@ -35,7 +35,7 @@ def test_no_python_or_cartesian(spark, job):
 
 
 def test_run_day_reaches_the_scan(spark):
-    text = _formatted(exports.campaign_customer_snapshot(spark, data_dir("sf0.001")))
+    text = _formatted(feeds.campaign_customer_snapshot(spark, data_dir("sf0.001")))
     pushed = re.findall(r"PushedFilters: \[(.*)\]", text)
     assert pushed and all("GreaterThanOrEqual(load_date_time" in p and "LessThan(load_date_time" in p
                           for p in pushed)

@@ -1,4 +1,4 @@
-"""Export runs: per-tenant failures, skipped steps and untouched earlier files.
+"""Feed runs: per-tenant failures, skipped steps and untouched earlier files.
 
 All tables here are made up for the tests.
 """
@@ -48,7 +48,7 @@ def test_failures_are_per_tenant_and_skip_later_steps(spark, scratch):
     source, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
     # tenant 1: both datasets; tenant 2: customers only; tenant 3: crosswalk only
     _write_tables(spark, source, customers_for=[1, 2], map_for=[1, 3])
-    got = _statuses(runs.export_outcomes(spark, source, output_root=out))
+    got = _statuses(runs.feed_outcomes(spark, source, output_root=out))
     assert got == {(1, 1): "SUCCESS", (1, 2): "SUCCESS", (2, 1): "SUCCESS", (2, 2): "EMPTY",
                    (3, 1): "EMPTY", (3, 2): "SKIPPED"}
     crosswalk = f"{out}/b/archive/prospects_customer_mapping/1/vendor_pv/2026-12-15/prospects_customer_mapping.txt"
@@ -56,7 +56,7 @@ def test_failures_are_per_tenant_and_skip_later_steps(spark, scratch):
     assert first.startswith("P1\x1fC1\x1f1\x1fPV\x1f2026-12-01\x1f")
     # a rerun where tenant 1 lost its customers keeps its earlier crosswalk file
     _write_tables(spark, source, customers_for=[2], map_for=[1, 3])
-    again = _statuses(runs.export_outcomes(spark, source, output_root=out))
+    again = _statuses(runs.feed_outcomes(spark, source, output_root=out))
     assert again[(1, 1)] == "EMPTY" and again[(1, 2)] == "SKIPPED"
     assert open(crosswalk, newline="").read() == first
 
@@ -71,14 +71,14 @@ def test_unknown_keys_and_events_get_outcomes(spark, scratch):
     ], "event_id bigint, received_at timestamp_ntz, body string")
     events.write.mode("overwrite").parquet(f"{source}/trigger_events.parquet")
     got = {(r.event_id, r.step): (r.status, r.error) for r in
-           runs.export_outcomes(spark, source, output_root=os.path.join(scratch, "out")).collect()}
+           runs.feed_outcomes(spark, source, output_root=os.path.join(scratch, "out")).collect()}
     assert got[(10, None)] == ("UNKNOWN_KEY", "the catalog has no key Vendor_Customers")
     assert got[(11, None)][0] == "UNKNOWN_EVENT"
     assert got[(12, 1)][0] == "ERROR" and got[(12, 2)][0] == "SKIPPED"
 
 
-def test_stream_exports_resume_and_log_each_request_once(spark, scratch):
-    from tenantcast.streaming.jobs import stream_exports
+def test_stream_feeds_resume_and_log_each_request_once(spark, scratch):
+    from tenantcast.streaming.jobs import stream_feeds
 
     source = os.path.join(scratch, "tables")
     _write_tables(spark, source, customers_for=[1, 2], map_for=[1, 2])
@@ -90,9 +90,9 @@ def test_stream_exports_resume_and_log_each_request_once(spark, scratch):
     arrow = pq.read_table(f"{source}/trigger_events.parquet")
     out = os.path.join(scratch, "out")
     pq.write_table(arrow.slice(0, 2), f"{landing}/trigger_events.parquet/a.parquet", coerce_timestamps="us")
-    stream_exports(spark, landing, out)
+    stream_feeds(spark, landing, out)
     pq.write_table(arrow.slice(2), f"{landing}/trigger_events.parquet/b.parquet", coerce_timestamps="us")
-    logged = stream_exports(spark, landing, out).collect()
+    logged = stream_feeds(spark, landing, out).collect()
     keys = [(r.event_id, r.step) for r in logged]
     assert sorted(keys) == sorted((e, s) for e in events["event_id"] for s in (1, 2))
     got = {(r.tenant_id, r.step): r.status for r in logged}
@@ -100,14 +100,14 @@ def test_stream_exports_resume_and_log_each_request_once(spark, scratch):
                    (3, 1): "EMPTY", (3, 2): "SKIPPED"}
 
 
-def test_stream_exports_equal_batch_run_at_same_instant(spark, scratch):
-    from tenantcast.streaming.jobs import stream_exports
+def test_stream_feeds_equal_batch_run_at_same_instant(spark, scratch):
+    from tenantcast.streaming.jobs import stream_feeds
 
     source = os.path.join(scratch, "tables")
     _write_tables(spark, source, customers_for=[1, 2], map_for=[1, 3])
     instant = spark.read.parquet(f"{source}/trigger_events.parquet").agg(F.max("received_at")).first()[0]
-    batch = runs.export_outcomes(spark, source, as_of=instant, output_root=os.path.join(scratch, "batch"))
-    stream = stream_exports(spark, source, os.path.join(scratch, "stream"))
+    batch = runs.feed_outcomes(spark, source, as_of=instant, output_root=os.path.join(scratch, "batch"))
+    stream = stream_feeds(spark, source, os.path.join(scratch, "stream"))
 
     def key(df):
         return sorted((r.event_id, r.step, r.status) for r in df.collect())

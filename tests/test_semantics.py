@@ -1,4 +1,4 @@
-"""Hand-written cases for the rules the reports and exports depend on.
+"""Hand-written cases for the rules the reports and feeds depend on.
 
 All rows here are made up for the tests.
 """
@@ -13,7 +13,7 @@ from tenantcast.functions.clock import RunClock
 from tenantcast.functions.expressions import (
     hashed_person_id, is_active, lenient_int, strip_tag, term_end, year_month,
 )
-from tenantcast.plans import exports, subscriptions
+from tenantcast.plans import feeds, subscriptions
 
 AS_OF = "2024-02-29 12:00:00"
 
@@ -121,11 +121,11 @@ def test_latest_batch_keeps_ties_and_has_no_fallback(spark):
         ("c4", "D", 1, dt.datetime(2024, 2, 29, 23, 59, 59)),   # later than the run instant, same day
     ], "customer_key string, list_name string, tenant_id bigint, load_date_time timestamp_ntz")
     mailing = rows.withColumn("list_id", F.lit(1).cast("bigint"))
-    got = exports.mailing_list_snapshot(mailing, AS_OF).collect()
+    got = feeds.mailing_list_snapshot(mailing, AS_OF).collect()
     assert [(r.customer_key, r.tenant_id) for r in got] == [("c4", 1)]
-    earlier = exports.mailing_list_snapshot(mailing.filter("customer_key != 'c4'"), AS_OF).collect()
+    earlier = feeds.mailing_list_snapshot(mailing.filter("customer_key != 'c4'"), AS_OF).collect()
     assert sorted(r.customer_key for r in earlier) == ["c2", "c2"]
-    assert exports.mailing_list_snapshot(mailing, AS_OF, tenant=2).count() == 0
+    assert feeds.mailing_list_snapshot(mailing, AS_OF, tenant=2).count() == 0
 
 
 def test_validation_splits_rows_into_clean_and_quarantine(spark, scratch):

@@ -2,13 +2,13 @@
 
 import pytest
 
-from tenantcast.jobs import exports, loads, quality, runs, subscriptions, vendor
+from tenantcast.jobs import feeds, loads, quality, runs, subscriptions, vendor
 from tenantcast.plans.sql_statements import available, statement_sql
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
 JOBS = {}
-for module in (exports, loads, subscriptions, vendor, quality, runs):
+for module in (feeds, loads, subscriptions, vendor, quality, runs):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
