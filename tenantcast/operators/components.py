@@ -36,6 +36,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every vertex with an edge to a smaller one has just that edge, and
+    it ends at a vertex without any. Edges then lead straight to the component's
+    smallest vertex."""
+    ends = edges.select(F.col("src").alias("v"), F.lit(1).alias("leaves"), F.lit(0).alias("enters")).unionByName(
+        edges.select(F.col("dst").alias("v"), F.lit(0).alias("leaves"), F.lit(1).alias("enters")))
+    return (ends.groupBy("v").agg(F.sum("leaves").alias("leaves"), F.max("enters").alias("enters"))
+            .filter((F.col("leaves") > 0) & (F.col("leaves") + F.col("enters") > 1)).isEmpty())
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Checkpoint reliably, computing ``df`` once (an eager checkpoint of an
     uncached input would compute it twice: to count and to write)."""
@@ -53,15 +63,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    current = _materialize(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    changed = True
-    while changed:
-        nxt = _materialize(_small_star(_large_star(current)))
-        # Both edge sets are distinct, so one outer join finds any difference.
-        changed = not (nxt.withColumn("__n", F.lit(True))
-                       .join(current.withColumn("__c", F.lit(True)), ["src", "dst"], "full_outer")
-                       .filter(F.col("__n").isNull() | F.col("__c").isNull()).isEmpty())
-        current = nxt
+    current = _materialize(edges.filter(F.col("src") != F.col("dst"))
+                           .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    while not _settled(current):
+        current = _materialize(_small_star(_large_star(current)))
     # After convergence every non-root vertex has one edge to its root.
     labels = current.groupBy("src").agg(F.min("dst").alias("component"))
     return (vertices.select("v").distinct()
