@@ -20,8 +20,9 @@ from tenantcast.plans.identity import household_address
 
 # --- prospect conversion ------------------------------------------------------
 
+# Codes with few values that mean the same for every tenant. A branch id does not.
 CATEGORICAL_FEATURES = [
-    "branch_id", "email_append_flag", "state", "move_flag", "move_drop_flag", "income_band",
+    "email_append_flag", "state", "move_flag", "move_drop_flag", "income_band",
     "income_indicator", "household_type", "county_size", "market_area", "dwelling_type",
     "dwelling_indicator", "time_zone", "wireless_flag",
 ]

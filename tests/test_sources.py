@@ -8,7 +8,7 @@ import os
 import re
 
 
-from tenantcast.sources.jdbc import scan_table, scan_tenants
+from tenantcast.sources.jdbc import quoted, scan_table, scan_tenants
 from tenantcast.sources.sql import sql_extract
 
 SCHEMA = "tenant_id bigint, customer_key string, data_load_date timestamp_ntz"
@@ -58,3 +58,8 @@ def test_read_tenants_prunes_tenant_folders(spark, scratch):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert re.search(r"PartitionFilters: \[tenant_id#\d+ IN \(1,3\)\]", plan)
     assert sorted(r.tenant_id for r in df.select("tenant_id").distinct().collect()) == [1, 3]
+
+
+def test_columns_are_quoted_as_their_database_expects(spark):
+    assert quoted(spark, "jdbc:mysql://db.example/t1", "id") == "`id`"
+    assert quoted(spark, "jdbc:derby:t1", "id") == '"id"'
