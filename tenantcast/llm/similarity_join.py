@@ -36,8 +36,8 @@ from tenantcast.session import new_work_dir
 
 # Texts whose signatures are counted to find frequent ones, and how many
 # of them must share a signature.
-SAMPLE_TEXTS = 20_000
-FREQUENT = 8
+SAMPLE_TEXTS = 5_000
+FREQUENT = 4
 
 # Bits of the sketch that candidates get besides the short one.
 WIDE_BITS = 8192
@@ -51,6 +51,12 @@ def mix(codes: np.ndarray) -> np.ndarray:
     return codes ^ codes >> np.uint64(32)
 
 
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """Sorted codes without repeats; for short arrays several times faster than ``np.unique``."""
+    codes = np.sort(codes)
+    return codes[np.append(True, codes[1:] != codes[:-1])] if len(codes) else codes
+
+
 def shingles(text: str, length: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``length`` words; a shorter text is one run.
 
@@ -64,7 +70,7 @@ def shingles(text: str, length: int) -> np.ndarray:
     out = np.full(count, min(len(codes), length), np.uint64)
     for k in range(min(length, len(codes))):
         out = mix((out ^ codes[k:count + k]) * _ODD)
-    return np.unique(out)
+    return distinct(out)
 
 
 @dataclass
@@ -121,7 +127,7 @@ class SignatureScheme:
             order[content == 0] = order[content == 0] >> np.uint64(6) | np.uint64(63 << 58)
             needed = self.difference(len(codes), min(self.largest_partner(len(codes)), top)) + 1
             found.append(signs[np.argsort(order)[:needed]])
-        return np.unique(np.concatenate(found))
+        return distinct(np.concatenate(found))
 
 
 def _describe_sets(texts: DataFrame, scheme: SignatureScheme, length: int, keep: Sequence[str] = ()) -> DataFrame:
