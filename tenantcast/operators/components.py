@@ -10,38 +10,39 @@ cut after every round with a reliable checkpoint in the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tenantcast.session import ensure_checkpoint_dir
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _edge(src, dst) -> Column:
+    return F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
 
 
+# Between steps every edge is kept once and leads from its larger to its smaller vertex.
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
+    """Link the larger neighbours of every vertex to the smallest vertex around it."""
+    both = edges.select(F.inline(F.array(_edge("src", "dst"), _edge("dst", "src"))))
     low = both.groupBy("src").agg(F.min("dst").alias("m"))
     return (both.join(low, "src").filter(F.col("dst") > F.col("src"))
             .select(F.col("dst").alias("src"), F.least("m", "src").alias("dst")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
-    smaller = both.filter(F.col("dst") < F.col("src"))
-    low = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = (smaller.join(low, "src").filter(F.col("dst") != F.col("m"))
-             .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
-    own = low.select("src", F.col("m").alias("dst"))
-    return moved.unionByName(own).distinct()
+    """Link every vertex and its smaller neighbours to the smallest of these."""
+    low = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    return (edges.join(low, "src").select(F.inline(F.array(_edge("src", "m"), _edge("dst", "m"))))
+            .filter(F.col("src") != F.col("dst")).distinct())
 
 
 def _settled(edges: DataFrame) -> bool:
     """Whether every vertex with an edge to a smaller one has just that edge, and
     it ends at a vertex without any. Edges then lead straight to the component's
     smallest vertex."""
-    ends = edges.select(F.col("src").alias("v"), F.lit(1).alias("leaves"), F.lit(0).alias("enters")).unionByName(
-        edges.select(F.col("dst").alias("v"), F.lit(0).alias("leaves"), F.lit(1).alias("enters")))
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("src").alias("v"), F.lit(1).alias("leaves"), F.lit(0).alias("enters")),
+        F.struct(F.col("dst").alias("v"), F.lit(0).alias("leaves"), F.lit(1).alias("enters")))))
     return (ends.groupBy("v").agg(F.sum("leaves").alias("leaves"), F.max("enters").alias("enters"))
             .filter((F.col("leaves") > 0) & (F.col("leaves") + F.col("enters") > 1)).isEmpty())
 
