@@ -52,10 +52,15 @@ def sampled_tenant_preview(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
                            vendor_label: str = plans.PRIMARY_VENDOR_LABEL, k: int = 100, seed: int = 17,
                            output_root: str | None = None) -> DataFrame:
     """A uniform random sample of ``min(k, n)`` customer layout rows per tenant,
-    published as a preview file next to each tenant's customer feed."""
+    published as a preview file next to each tenant's customer feed.
+
+    Without ``output_root`` the feed itself is published too, in a new folder."""
     layout = _layout(spark, source_dir, as_of, vendor_label)
     sample = sample_per_group(layout, ["tenant_id"], k, seed)
     root = output_root or new_work_dir(spark, "customer_feeds")
+    if output_root is None:
+        publish_partitioned(spark, layout, f"{root}/_staging",
+                            _destination(root, as_of, vendor_label.lower(), CUSTOMER_FEED_FILE))
     publish_partitioned(spark, sample, f"{root}/_staging_preview",
-                  _destination(root, as_of, vendor_label.lower(), CUSTOMER_PREVIEW_FILE))
+                        _destination(root, as_of, vendor_label.lower(), CUSTOMER_PREVIEW_FILE))
     return sample

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tenantcast.jobs import DEFAULT_AS_OF
+from tenantcast.plans import loads
+from tenantcast.runs.declared import run_declared
 from tenantcast.runs.feeds import feed_group
 from tenantcast.runs.feeds import feed_row_counts as row_counts
 from tenantcast.runs.routing import route_requests as route
@@ -44,3 +46,27 @@ def _rooted(root: str):
 def feed_row_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rows each tenant-scoped feed in the catalog would publish per tenant."""
     return row_counts(spark, source_dir, read_table(spark, source_dir, "export_catalog"), as_of)
+
+
+def undelivered_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign and mailing-list loads that no request delivered on their day."""
+    feeds = {name: read_table(spark, source_dir, name) for name in ("campaign_customers", "mailing_list")}
+    return loads.undelivered_loads(feeds, decode_triggers(spark, source_dir))
+
+
+# Datasets declared by default; the last one names a table that doesn't exist,
+# which shows up as its outcome.
+DECLARATIONS = [
+    ("welcome_contacts", "SELECT tenant_id, customer_key, email FROM campaign_customers "
+                         "WHERE cm_welcome = 1 AND CAST(load_date_time AS DATE) = :date"),
+    ("open_signups", "SELECT tenant_id, feature_name, active_start_date FROM feature_signups "
+                     "WHERE deleted_date IS NULL AND active_start_date <= :month_end"),
+    ("broken", "SELECT tenant_id FROM missing_table"),
+]
+
+
+def declared_sql_datasets(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, declarations=None,
+                          output_root: str | None = None) -> DataFrame:
+    """Produce and publish datasets from declarations, ``(name, SELECT statement)``, alone."""
+    return run_declared(spark, source_dir, DECLARATIONS if declarations is None else declarations, as_of,
+                        output_root or new_work_dir(spark, "declared-datasets"))

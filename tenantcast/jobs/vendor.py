@@ -81,6 +81,13 @@ def duplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return payments.duplicate_payments(read_table(spark, source_dir, "payments"))
 
 
+def referral_fee_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly statements of the referral fees that providers owe each tenant, late postings included."""
+    return payments.referral_fee_statements(read_table(spark, source_dir, "payments"),
+                                            read_table(spark, source_dir, "subscriptions"),
+                                            read_table(spark, source_dir, "providers"))
+
+
 def approx_distinct_persons_per_tenant(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct people per tenant across vendor and campaign tables."""
     return approx.approx_distinct_persons_per_tenant(

@@ -7,7 +7,9 @@ count, so a tenant holding a large share of rows never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tenantcast.functions.clock import RunClock
 from tenantcast.functions.expressions import strip_tag
@@ -152,3 +154,24 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def undelivered_loads(feeds: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """Loads that no request delivered on their day, to be run again.
+
+    A request delivers the tenant's latest load of the table it names, if that
+    load is of the same UTC day. ``superseded`` tells whether a later load of the
+    day followed.
+    """
+    loads = reduce(DataFrame.unionByName, [
+        load_sizes(df).select(F.lit(name).alias("source_table"), "*") for name, df in feeds.items()])
+    day = F.to_date("load_date_time")
+    later = F.lead("load_date_time").over(Window.partitionBy("source_table", "tenant_id", day).orderBy("load_date_time"))
+    loads = loads.select("*", day.alias("day"), later.alias("next_load"))
+    asked = requests.filter(F.col("tenant_id").isNotNull()).select(
+        F.col("export_key").alias("source_table"), "tenant_id", F.to_date("received_at").alias("day"), "received_at").distinct()
+    delivered = ((loads["source_table"] == asked["source_table"]) & (loads["tenant_id"] == asked["tenant_id"])
+                 & (loads["day"] == asked["day"]) & (asked["received_at"] >= loads["load_date_time"])
+                 & (loads["next_load"].isNull() | (asked["received_at"] < loads["next_load"])))
+    return (loads.join(asked, delivered, "left_anti")
+            .select("source_table", "tenant_id", "load_date_time", "rows", F.col("next_load").isNotNull().alias("superseded")))

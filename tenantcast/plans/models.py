@@ -100,15 +100,15 @@ def _person_fields(df: DataFrame) -> list[Column]:
 
 
 def _blocks(prefix: str) -> Column:
-    """Blocking keys: zip code with surname and first initial, and e-mail address.
+    """Blocking keys: zip code with surname, and e-mail address.
 
-    The initial keeps a common surname in a populous zip code from forming
-    one large block, so candidate pairs stay proportional to the rows.
+    Text that is no e-mail address, such as a placeholder, is no key: it is common
+    to people who have nothing else in common.
     """
     zip_name = F.when(F.length(F.col(f"{prefix}zip5")) == 5,
-                      F.concat(F.lit("Z|"), F.col(f"{prefix}zip5"), F.lit("|"), F.col(f"{prefix}last_name"),
-                               F.lit("|"), F.substring(F.col(f"{prefix}first_name"), 1, 1)))
-    mail = F.concat(F.lit("E|"), F.col(f"{prefix}email"))
+                      F.concat(F.lit("Z|"), F.col(f"{prefix}zip5"), F.lit("|"), F.col(f"{prefix}last_name")))
+    email = F.col(f"{prefix}email")
+    mail = F.when(email.rlike(r"^[^@\s]+@[^@\s]+\.[^@\s]+$"), F.concat(F.lit("E|"), email))
     return F.filter(F.array(zip_name, mail), lambda b: b.isNotNull())
 
 

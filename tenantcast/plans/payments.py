@@ -44,3 +44,25 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                  F.min("posted_at").alias("first_posted_at"), F.max("posted_at").alias("last_posted_at"))
             .filter(F.col("rows") > 1))
+
+
+def referral_fee_statements(payments: DataFrame, subs: DataFrame, providers: DataFrame) -> DataFrame:
+    """Referral fees per month of posting, tenant (null as 0) and provider.
+
+    A payment is settled once, in the month it was posted; ``late_fees`` are those
+    of payments made in an earlier month. Payments without amount or rate count
+    as ``unpriced``.
+    """
+    month = F.date_format("posted_at", "yyyy-MM")
+    late = F.coalesce(F.date_format("payment_date", "yyyy-MM") < month, F.lit(False))
+    fees = (countable_payments(payments).join(subs.select("subscription_id", "tenant_id", "provider_id"), "subscription_id")
+            .join(providers.select("provider_id", "referral_rate"), "provider_id")
+            .select(month.alias("statement_month"), default_zero("tenant_id").alias("tenant_id"), "provider_id",
+                    (F.col("amount") * F.col("referral_rate")).alias("fee"), late.alias("late")))
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("fee"))), F.lit(0)).cast("decimal(28,6)")
+
+    return (fees.groupBy("statement_month", "tenant_id", "provider_id")
+            .agg(F.count(F.lit(1)).alias("payments"), F.count_if(F.col("fee").isNull()).alias("unpriced"),
+                 total(~F.col("late")).alias("current_fees"), total(F.col("late")).alias("late_fees")))

@@ -1,10 +1,9 @@
 """Producing, publishing and reporting routed feeds.
 
 For every (feed key, step) that has requests, the dataset is computed once
-for all requesting tenants (a left-semi join on the requested tenants),
-rendered as delimited lines and published per tenant. Steps run in order; a
-tenant whose step fails or is empty skips its later steps, and its earlier
-files stay. An outcome row records what happened to each request and step.
+from the rows of all requesting tenants (a filter at the scan), rendered as
+delimited lines and published per tenant. Steps run in order; a tenant whose
+step fails or is empty skips its later steps, and its earlier files stay. An outcome row records what happened to each request and step.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from tenantcast.plans import feeds as layouts
 from tenantcast.plans import subscriptions as reports
 from tenantcast.runs.routing import ALL_TENANT_DATASETS
 from tenantcast.sources.publish import publish_partitioned
-from tenantcast.sources.tables import read_table
+from tenantcast.sources.tables import read_table, read_tenants
 
 OUTCOME_SCHEMA = ("event_id bigint, record int, tenant_id bigint, export_key string, step int, "
                   "export_name string, destination string, status string, error string")
@@ -27,13 +26,14 @@ ALL_TENANTS = -1
 
 def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str,
                      cached: list | None = None) -> dict[str, Callable]:
-    """Dataset name -> function of the vendor label returning the full dataset.
+    """Dataset name -> function of the vendor label and, for datasets by
+    tenant, the tenants to read; without these it covers all tenants.
 
     The two monthly reports share one grouped computation, persisted on first
     use and appended to ``cached`` so the caller can release it.
     """
-    def t(name):
-        return read_table(spark, source_dir, name)
+    def t(name, tenants=None):
+        return read_table(spark, source_dir, name) if tenants is None else read_tenants(spark, source_dir, name, tenants)
 
     shared: dict[str, DataFrame] = {}
 
@@ -46,14 +46,14 @@ def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str,
         return shared["groups"]
 
     return {
-        "prospects_layout": lambda v: layouts.prospects_layout(t("prospects"), as_of, v),
-        "alt_prospects_layout": lambda v: layouts.alt_prospects_layout(t("prospects_alt"), as_of, v),
-        "vendor_customers_layout": lambda v: layouts.vendor_customers_layout(t("vendor_customers"), as_of, v),
-        "prospect_customer_crosswalk": lambda v: layouts.prospect_customer_crosswalk(
-            t("prospect_customer_map"), as_of, v),
-        "campaign_customer_snapshot": lambda v: layouts.campaign_customer_snapshot(
-            t("campaign_customers"), as_of, v),
-        "mailing_list_snapshot": lambda v: layouts.mailing_list_snapshot(t("mailing_list"), as_of),
+        "prospects_layout": lambda v, tenants=None: layouts.prospects_layout(t("prospects", tenants), as_of, v),
+        "alt_prospects_layout": lambda v, tenants=None: layouts.alt_prospects_layout(t("prospects_alt", tenants), as_of, v),
+        "vendor_customers_layout": lambda v, tenants=None: layouts.vendor_customers_layout(t("vendor_customers", tenants), as_of, v),
+        "prospect_customer_crosswalk": lambda v, tenants=None: layouts.prospect_customer_crosswalk(
+            t("prospect_customer_map", tenants), as_of, v),
+        "campaign_customer_snapshot": lambda v, tenants=None: layouts.campaign_customer_snapshot(
+            t("campaign_customers", tenants), as_of, v),
+        "mailing_list_snapshot": lambda v, tenants=None: layouts.mailing_list_snapshot(t("mailing_list", tenants), as_of),
         "feature_signups_dump": lambda v: layouts.feature_signups_dump(t("feature_signups")),
         "subscriber_summary": lambda v: reports.subscriber_summary_from_groups(groups(), as_of),
         "referral_fee_summary": lambda v: reports.referral_fee_summary_from_groups(groups(), as_of),
@@ -75,19 +75,18 @@ def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders:
         statuses: list[tuple] = [(t, "SKIPPED", "an earlier step failed") for t in tenants if t in skip]
         staging = f"{staging_root}/key-{index:03d}-step-{n:03d}"
         try:
-            data = builders[s.dataset](s.vendor.upper())
+            if s.dataset not in builders:
+                raise ValueError(f"no dataset is called {s.dataset}")
             if s.dataset in ALL_TENANT_DATASETS:
+                data = builders[s.dataset](s.vendor.upper())
                 target = next(iter(destinations.values()))
                 done = publish_partitioned(spark, data.withColumn("__file", F.lit(ALL_TENANTS)), staging,
                                            lambda _: target, key="__file", columns=data.columns)
                 status = "SUCCESS" if done else "EMPTY"
                 statuses += [(t, status, None if done else "the tenant has no rows") for t in runnable]
             else:
-                wanted = spark.createDataFrame([(t,) for t in runnable], "tenant_id bigint")
-                # a join on a named column moves it first; keep the layout's order
-                chosen = data.join(wanted, "tenant_id", "left_semi").select(*data.columns)
-                done = {p.tenant_id for p in publish_partitioned(spark, chosen, staging,
-                                                                 lambda t: destinations[t])}
+                data = builders[s.dataset](s.vendor.upper(), runnable)
+                done = {p.tenant_id for p in publish_partitioned(spark, data, staging, lambda t: destinations[t])}
                 statuses += [(t, "SUCCESS" if t in done else "EMPTY",
                               None if t in done else "the tenant has no rows") for t in runnable]
         except Exception as error:  # the whole step failed for every tenant in it

@@ -34,3 +34,11 @@ def read_tenants(spark: SparkSession, root: str, name: str, tenants) -> DataFram
     """
     ids = sorted({int(t) for t in tenants})
     return read_table(spark, root, name).filter(F.col("tenant_id").isin(ids))
+
+
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the landed tables below ``root``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in listed]
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 
 from tenantcast.jobs import runs
+from tenantcast.plans.loads import undelivered_loads
+from tenantcast.runs.feeds import dataset_builders
 from tenantcast.schemas import CUSTOMER_BODY
 
 CATALOG = ("export_key string, step int, cluster string, database_name string, export_name string, "
@@ -113,3 +115,39 @@ def test_stream_feeds_equal_batch_run_at_same_instant(spark, scratch):
         return sorted((r.event_id, r.step, r.status) for r in df.collect())
 
     assert key(batch) == key(stream)
+
+
+def test_feeds_read_only_the_requested_tenants(spark, scratch):
+    _write_tables(spark, scratch, [1, 2, 3], [1])
+    data = dataset_builders(spark, scratch, "2026-12-15 12:00:00", "any")["vendor_customers_layout"]("PV", [2, 3])
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(data._jdf.queryExecution(), "formatted")
+    assert "PushedFilters: [In(tenant_id, [2,3])]" in plan
+    assert sorted(r.tenant_id for r in data.collect()) == [2, 3]
+
+
+def test_declared_datasets_are_published_and_fail_alone(spark, scratch):
+    _write_tables(spark, scratch, [1, 2], [1])
+    declared = [("keys", "SELECT tenant_id, customer_key, :date, NULL FROM vendor_customers"),
+                ("none", "SELECT tenant_id FROM vendor_customers WHERE customer_key = 'no such key'"),
+                ("broken", "SELECT tenant_id FROM missing_table")]
+    out = f"{scratch}/declared"
+    got = runs.declared_sql_datasets(spark, scratch, "2026-12-15 12:00:00", declared, out).collect()
+    assert sorted((r.dataset, r.tenant_id, r.line) for r in got) == [
+        ("keys", t, f"{t}\x1fcustomer_key-{t}\x1f2026-12-15\x1f\r\n") for t in (1, 2)]
+    with open(f"{out}/keys/2/2026-12-15/keys.txt", newline="") as file:
+        assert file.read() == "2\x1fcustomer_key-2\x1f2026-12-15\x1f\r\n"
+    outcomes = {r.dataset: r.status for r in spark.read.parquet(f"{out}/_outcomes").collect()}
+    assert outcomes == {"keys": "SUCCESS", "none": "EMPTY", "broken": "ERROR"}
+
+
+def test_loads_are_delivered_by_a_request_before_the_next_load(spark):
+    def at(hour, day=15):
+        return dt.datetime(2026, 12, day, hour)
+
+    feeds = {"mailing_list": spark.createDataFrame(
+        [(1, at(8)), (1, at(8)), (1, at(12)), (1, at(20)), (2, at(8)), (3, at(23))], "tenant_id bigint, load_date_time timestamp_ntz")}
+    requests = spark.createDataFrame(
+        [("mailing_list", 1, at(12)), ("mailing_list", 1, at(12)), ("campaign_customers", 2, at(9)), ("mailing_list", 3, at(1, 16)),
+         ("mailing_list", None, at(9))], "export_key string, tenant_id bigint, received_at timestamp_ntz")
+    got = undelivered_loads(feeds, requests).select("tenant_id", "load_date_time", "rows", "superseded").collect()
+    assert sorted(map(tuple, got)) == [(1, at(8), 2, True), (1, at(20), 1, False), (2, at(8), 1, False), (3, at(23), 1, False)]

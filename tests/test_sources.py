@@ -8,7 +8,9 @@ import os
 import re
 
 
-from tenantcast.sources.jdbc import quoted, scan_table, scan_tenants
+import pytest
+
+from tenantcast.sources.jdbc import names_missing_database, quoted, scan_table, scan_tenants
 from tenantcast.sources.sql import sql_extract
 
 SCHEMA = "tenant_id bigint, customer_key string, data_load_date timestamp_ntz"
@@ -63,3 +65,17 @@ def test_read_tenants_prunes_tenant_folders(spark, scratch):
 def test_columns_are_quoted_as_their_database_expects(spark):
     assert quoted(spark, "jdbc:mysql://db.example/t1", "id") == "`id`"
     assert quoted(spark, "jdbc:derby:t1", "id") == '"id"'
+
+
+def test_only_a_missing_database_counts_as_missing():
+    assert names_missing_database("42000", 1049) and names_missing_database("3D000", 0)
+    # a missing table, in MySQL and in Derby, and a syntax error
+    assert not any(names_missing_database(*codes) for codes in [("42S02", 1146), ("42X05", 30000), ("42000", 1064)])
+
+
+def test_a_missing_table_fails_the_scan(spark, scratch):
+    template = f"jdbc:derby:{os.path.join(scratch, 'tenant_{tenant_id}')}"
+    (spark.createDataFrame(_rows(5, 3), SCHEMA).write.format("jdbc")
+     .option("url", template.replace("{tenant_id}", "5") + ";create=true").option("dbtable", "other").save())
+    with pytest.raises(Exception, match="(?i)customers"):
+        scan_tenants(spark, template, "customers", [5])
