@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tenantcast.llm.ngrams import buckets, fold, labelled_sample
+from tenantcast.llm.ngrams import balanced_sample, buckets, fold
 from tenantcast.llm.text_blocks import map_texts, text_bytes
 
 UNKNOWN = "und"
@@ -119,8 +119,8 @@ def fit_language_model(rows: Sequence[tuple[str, str]], dimensions: int = 16, ep
 
 def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang",
                     sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit a model on at most ``sample_rows`` labelled rows, chosen by content hash."""
-    return fit_language_model(labelled_sample(labelled, text, language, sample_rows))
+    """Fit a model on at most ``sample_rows`` labelled rows, shared out evenly among the languages."""
+    return fit_language_model(balanced_sample(labelled, text, language, sample_rows))
 
 
 def identify_language(df: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",),

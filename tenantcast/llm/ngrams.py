@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 # Letters in lower case; digits, marks and white space all become a space.
 # Bytes above 127 belong to letters of other alphabets and stay.
@@ -50,3 +50,30 @@ def labelled_sample(df: DataFrame, text: str, label: str, rows: int) -> list[tup
         return []
     chosen = hashed.filter(F.col("hash") <= lowest).dropDuplicates(["hash"]).limit(rows)
     return [(r["text"], r["label"]) for r in sorted(chosen.collect(), key=lambda r: r["hash"])]
+
+
+def balanced_sample(df: DataFrame, text: str, label: str, rows: int) -> list[tuple[str, str]]:
+    """At most ``rows`` different (text, label) rows, with an equal share for every label.
+
+    What rare labels leave of their share goes to the others. Rows are chosen by
+    lowest hash, so the choice is the same for any partitioning. Only if there
+    are more labels than ``rows``, the rarest get none.
+    """
+    hashed = (df.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("string").alias("label")).dropna()
+              .withColumn("hash", F.xxhash64("text", "label")))
+    sizes = (hashed.select("label", "hash").distinct().groupBy("label").agg(F.count("*").alias("n"))
+             .orderBy(F.desc("n"), "label").limit(rows).collect())
+    shares, left = [], rows
+    for i, (name, n) in enumerate(reversed(sizes)):
+        share = min(n, left // (len(sizes) - i))
+        left -= share
+        # Hashes are spread evenly, so the lowest ones lie under this bound; few others do.
+        part = min((share + 6 * share ** 0.5 + 10) / n, 1)
+        shares.append((name, share, min(int(part * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)))
+    if not shares:
+        return []
+    bounds = df.sparkSession.createDataFrame(shares, "label string, share long, highest long")
+    near = hashed.join(F.broadcast(bounds), "label").filter(F.col("hash") <= F.col("highest")).dropDuplicates(["label", "hash"])
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    chosen = near.withColumn("place", place).filter(F.col("place") <= F.col("share")).select("text", "label", "hash").collect()
+    return [(r["text"], r["label"]) for r in sorted(chosen, key=lambda r: r["hash"])]
