@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tenantcast.llm import (
-    decontamination, language_id, line_dedup, page_text, piece_encoding, quality_rules, similarity_join,
-    span_dedup, token_counts, toxicity,
+    decontamination, language_id, line_dedup, page_text, piece_encoding, quality_rules, secret_scan,
+    similarity_join, source_divergence, span_dedup, token_counts, toxicity,
 )
 from tenantcast.llm.text_blocks import map_texts
 from tenantcast.sources.tables import read_table
@@ -106,3 +106,25 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classes of documents whose four-word n-grams agree to 85 percent."""
     return similarity_join.similar_documents(read_table(spark, source_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document; base ones are those that the fixed patterns find."""
+    documents = read_table(spark, source_dir, "documents")
+    found = secret_scan.find_secrets(documents, secret_scan.learn_formats(documents))
+    spans = F.col("spans")
+    base = F.filter(spans, lambda span: span["kind"] != secret_scan.FORMAT)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that tell a source apart."""
+    return source_divergence.audit_sources(read_table(spark, source_dir, "documents"))
