@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tenantcast.jobs import DEFAULT_AS_OF
+from tenantcast.functions.clock import RunClock
+from tenantcast.jobs import DEFAULT_AS_OF, DEFAULT_PROVIDER
 from tenantcast.plans import loads
 from tenantcast.runs.declared import run_declared
 from tenantcast.runs.feeds import feed_group
 from tenantcast.runs.feeds import feed_row_counts as row_counts
+from tenantcast.runs.requests import serve_requests
 from tenantcast.runs.routing import route_requests as route
 from tenantcast.runs.triggers import decode_triggers as decode
 from tenantcast.session import new_work_dir
@@ -39,6 +41,18 @@ def feed_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return spark.read.parquet(f"{root}/_outcomes")
 
 
+def request_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, provider: str = DEFAULT_PROVIDER,
+                     catalog=None, output_root: str | None = None) -> DataFrame:
+    """Run everything that the trigger events request, publish the files and
+    return an outcome per request and step, stored in ``<output_root>/_outcomes``."""
+    root = output_root or new_work_dir(spark, "requests")
+    requests = decode_triggers(spark, source_dir).withColumnRenamed("export_key", "request_key").withColumn(
+        "run_at", RunClock.of(as_of).as_of_lit())
+    outcomes = serve_requests(spark, source_dir, requests, root, provider, catalog)
+    outcomes.drop("run_at").write.mode("overwrite").parquet(f"{root}/_outcomes")
+    return spark.read.parquet(f"{root}/_outcomes")
+
+
 def _rooted(root: str):
     return F.when(F.col("destination").isNotNull(), F.concat(F.lit(root + "/"), F.col("destination")))
 

@@ -97,20 +97,27 @@ def campaign_customer_snapshot(campaign: DataFrame, as_of, vendor_label: str = C
     Ties and duplicates at the latest time are kept; a tenant without a load
     today yields nothing.
     """
-    clock = RunClock.of(as_of)
-    rows = latest_batch(filter_tenant(campaign, tenant), "load_date_time", clock)
-    return rows.select(
+    rows = latest_batch(filter_tenant(campaign, tenant), "load_date_time", RunClock.of(as_of))
+    return campaign_customer_layout(rows, as_of, vendor_label)
+
+
+def campaign_customer_layout(loads: DataFrame, as_of, vendor_label: str = CAMPAIGN_VENDOR_LABEL) -> DataFrame:
+    """Campaign load rows in the 32-column customer layout."""
+    return loads.select(
         *CAMPAIGN_BODY, F.lit(vendor_label).alias("vendor_name"), *CAMPAIGN_FLAGS,
-        "vendor_person_id", "load_date_time", clock.as_of_lit().alias("file_creation_date_time"),
+        "vendor_person_id", "load_date_time", RunClock.of(as_of).as_of_lit().alias("file_creation_date_time"),
     )
 
 
 def mailing_list_snapshot(mailing: DataFrame, as_of, tenant=None) -> DataFrame:
     """Each tenant's latest mailing-list load of the run day, entity tag stripped."""
-    clock = RunClock.of(as_of)
-    rows = latest_batch(filter_tenant(mailing, tenant), "load_date_time", clock)
-    return rows.select("customer_key", strip_tag("list_name").alias("list_name"),
-                       "tenant_id", "load_date_time")
+    return mailing_list_layout(latest_batch(filter_tenant(mailing, tenant), "load_date_time", RunClock.of(as_of)))
+
+
+def mailing_list_layout(loads: DataFrame) -> DataFrame:
+    """Mailing-list load rows as published, entity tag stripped."""
+    return loads.select("customer_key", strip_tag("list_name").alias("list_name"),
+                        "tenant_id", "load_date_time")
 
 
 FEATURE_SIGNUP_COLUMNS = [
