@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantcast.jobs import DEFAULT_AS_OF
 from tenantcast.plans import campaign, loads
+from tenantcast.session import new_work_dir
+from tenantcast.sources.keyed_table import KeyedTable
 from tenantcast.sources.tables import read_table
 
 
@@ -44,11 +46,23 @@ def campaign_flag_changes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     return loads.campaign_flag_changes(read_table(spark, source_dir, "campaign_customers"), as_of)
 
 
-def campaign_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versioned history of each campaign customer's flags across all loads."""
-    return campaign.campaign_customer_history(read_table(spark, source_dir, "campaign_customers"))
+def merge_campaign_history(spark: SparkSession, loads: DataFrame, table_dir: str) -> DataFrame:
+    """Merge load rows into the history table at ``table_dir`` and return its versions."""
+    table = KeyedTable(spark, table_dir, campaign.HISTORY_SCHEMA, campaign.KEY)
+    table.merge(loads, campaign.merge_history)
+    return table.read().select(*campaign.HISTORY_COLUMNS)
 
 
-def current_campaign_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current state of every campaign customer as of its latest load."""
-    return campaign.current_campaign_customers(read_table(spark, source_dir, "campaign_customers"))
+def campaign_customer_history(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Versioned history of each campaign customer's flags across all loads, merged into a
+    table keyed by tenant and customer. Without ``table_dir`` the table is new."""
+    return merge_campaign_history(spark, read_table(spark, source_dir, "campaign_customers"),
+                                  table_dir or new_work_dir(spark, "campaign_history"))
+
+
+def current_campaign_customers(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Current state of every campaign customer as of its latest load, upserted into a
+    table keyed by tenant and customer. Without ``table_dir`` the table is new."""
+    table = KeyedTable(spark, table_dir or new_work_dir(spark, "current_campaign_customers"), campaign.CURRENT_SCHEMA, campaign.KEY)
+    table.merge(read_table(spark, source_dir, "campaign_customers"), campaign.upsert_current)
+    return table.read().select(*campaign.CURRENT_COLUMNS)

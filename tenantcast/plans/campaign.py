@@ -2,7 +2,8 @@
 
 Both are defined load by load but computed in bulk: rows are first reduced
 to one state per (tenant, customer, load), so per-customer windows only ever
-see one row per load the customer appears in.
+see one row per load the customer appears in. Both can also be kept as tables that
+take in loads as they come, in any order and more than once.
 """
 
 from __future__ import annotations
@@ -32,37 +33,37 @@ def load_states(campaign: DataFrame) -> DataFrame:
 
 def versions_from_states(states: DataFrame) -> DataFrame:
     """Turn per-load states into versions: a version starts at a customer's first
-    load and wherever its state differs from its previous load (null equals null)."""
+    load and wherever its state differs from its previous load (null equals null).
+    ``load_times`` has all loads of a version, so that the states can be had again."""
     by_customer = Window.partitionBy(*KEY).orderBy(TS)
     same = reduce(lambda a, b: a & b,
                   [F.col(f).eqNullSafe(F.lag(f).over(by_customer)) for f in CAMPAIGN_FLAGS])
     first = F.lag(TS).over(by_customer).isNull()
-    starts = states.withColumn("__new", first | ~same).filter("__new")
-    next_start = F.lead(TS).over(by_customer)
-    return starts.select(
-        *KEY, F.col(TS).alias("valid_from"), next_start.alias("valid_to"),
-        next_start.isNull().alias("is_current"), *CAMPAIGN_FLAGS)
+    start = F.last(F.when(first | ~same, F.col(TS)), ignorenulls=True).over(by_customer)
+    versions = (states.withColumn("valid_from", start).groupBy(*KEY, "valid_from", *CAMPAIGN_FLAGS)
+                .agg(F.sort_array(F.collect_list(TS)).alias("load_times")))
+    next_start = F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("valid_from"))
+    return versions.select(*KEY, "valid_from", next_start.alias("valid_to"), next_start.isNull().alias("is_current"),
+                           *CAMPAIGN_FLAGS, "load_times")
 
 
 def campaign_customer_history(campaign: DataFrame) -> DataFrame:
     """Versioned history of each campaign customer's flags across all loads."""
-    return versions_from_states(load_states(campaign))
+    return versions_from_states(load_states(campaign)).select(*HISTORY_COLUMNS)
 
 
-def merge_history(states: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge new load rows into stored per-load states.
+HISTORY_SCHEMA = ("tenant_id bigint, customer_key string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, "
+                  + ", ".join(f"{f} int" for f in CAMPAIGN_FLAGS) + ", load_times array<timestamp_ntz>")
 
-    Returns the merged states and the history recomputed from them. Only the
-    customers present in ``new_rows`` change; a late load falls into its
-    time order because versions are recomputed from per-load states, and
-    merging the same rows twice changes nothing.
+
+def merge_history(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Merge load rows into stored versions.
+
+    The versions are taken apart into the state at each load, so a late load
+    falls into its time order and merging the same rows twice changes nothing.
     """
-    incoming = load_states(new_rows)
-    touched = incoming.select(*KEY).distinct()
-    merged_touched = (states.join(touched, KEY, "left_semi").unionByName(incoming)
-                      .groupBy(*KEY, TS).agg(*[F.max(f).alias(f) for f in CAMPAIGN_FLAGS]))
-    merged = states.join(touched, KEY, "left_anti").unionByName(merged_touched)
-    return merged, versions_from_states(merged)
+    known = history.select(*KEY, F.explode("load_times").alias(TS), *CAMPAIGN_FLAGS)
+    return versions_from_states(load_states(known.unionByName(rows.select(*KEY, TS, *CAMPAIGN_FLAGS))))
 
 
 CURRENT_COLUMNS = (["customer_key", "tenant_id"] + CURRENT_ATTRIBUTES
@@ -99,3 +100,7 @@ def upsert_current(current: DataFrame, load_rows: DataFrame) -> DataFrame:
                    F.array_distinct(F.flatten(F.collect_list("load_times"))).alias("load_times")))
     return merged.select("customer_key", "tenant_id", "row.*", "last_load_date_time",
                          F.size("load_times").cast("bigint").alias("loads"), "load_times")
+
+
+CURRENT_SCHEMA = (", ".join(f"{c} {'bigint' if c == 'tenant_id' else 'int' if c in CAMPAIGN_FLAGS else 'string'}" for c in CURRENT_COLUMNS[:-2])
+                  + f", last_{TS} timestamp_ntz, loads bigint, load_times array<timestamp_ntz>")

@@ -7,11 +7,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tenantcast.plans.campaign import (
-    CURRENT_ATTRIBUTES, campaign_customer_history, current_campaign_customers, load_states, merge_history,
-    upsert_current, versions_from_states,
-)
+from tenantcast.jobs import loads as jobs
+from tenantcast.jobs.loads import merge_campaign_history
+from tenantcast.plans.campaign import CURRENT_ATTRIBUTES, campaign_customer_history, current_campaign_customers
 from tenantcast.schemas import ADDRESS, CAMPAIGN_FLAGS, NAME
+from tenantcast.sources.keyed_table import KeyedTable
 
 COLUMNS = (["customer_key", "tenant_id", "master_person_id"] + NAME + ADDRESS + ["email", "phone_number"]
            + CAMPAIGN_FLAGS + ["vendor_person_id", "load_date_time"])
@@ -46,28 +46,36 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_history_merge_equals_bulk(spark):
+def test_history_merge_equals_bulk(spark, scratch):
     everything = _frame(spark, [r for rows in LOADS.values() for r in rows])
-    states = load_states(_frame(spark, []))
     for load in ARRIVAL:
-        states, history = merge_history(states, _frame(spark, LOADS[load]))
-        states = spark.createDataFrame(states.collect(), states.schema)
+        merged = merge_campaign_history(spark, _frame(spark, LOADS[load]), scratch)
     cols = ["tenant_id", "customer_key", "valid_from", "valid_to", "is_current"] + CAMPAIGN_FLAGS
-    assert _rows(versions_from_states(states), cols) == _rows(campaign_customer_history(everything), cols)
-    versions = {(r.customer_key, r.valid_from) for r in campaign_customer_history(everything).collect()}
+    assert _rows(merged, cols) == _rows(campaign_customer_history(everything), cols)
+    versions = {(r.customer_key, r.valid_from) for r in merged.collect()}
     assert versions == {("a", T[0]), ("a", T[1]), ("a", T[2]), ("b", T[0]), ("b", T[3]), ("c", T[2])}
 
 
-def test_current_state_upsert_equals_bulk(spark):
+def test_current_state_upsert_equals_bulk(spark, scratch):
     everything = _frame(spark, [r for rows in LOADS.values() for r in rows])
-    empty = current_campaign_customers(_frame(spark, [])).withColumn(
-        "load_times", F.array().cast("array<timestamp_ntz>")).drop("loads")
-    current = empty
-    for load in ARRIVAL:
-        current = upsert_current(current, _frame(spark, LOADS[load])).drop("loads")
-        current = spark.createDataFrame(current.collect(), current.schema)
-    final = current.withColumn("loads", F.size("load_times").cast("bigint"))
+    for n, load in enumerate(ARRIVAL):
+        _frame(spark, LOADS[load]).write.parquet(f"{scratch}/{n}/campaign_customers.parquet")
+        current = jobs.current_campaign_customers(spark, f"{scratch}/{n}", f"{scratch}/table")
     cols = ["tenant_id", "customer_key", "last_load_date_time", "loads", "email"] + CURRENT_ATTRIBUTES[-10:]
-    assert _rows(final, cols) == _rows(current_campaign_customers(everything), cols)
-    emails = {r.customer_key: r.email for r in final.collect()}
-    assert emails == {"a": "a3", "b": "b4", "c": "c3"}
+    assert _rows(current, cols) == _rows(current_campaign_customers(everything), cols)
+    assert {r.customer_key: r.email for r in current.collect()} == {"a": "a3", "b": "b4", "c": "c3"}
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    def upsert(old, new):
+        return old.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+
+    table = KeyedTable(spark, scratch, "k long, v long", ["k"], buckets=8)
+    table.merge(spark.range(100).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("v")), upsert)
+    before = table.read().inputFiles()
+    touched = table.merge(spark.createDataFrame([(3, 9)], "k long, v long"), upsert)
+    assert len(touched) == 1
+    left = {f for f in before if f"bucket={touched[0]}/" not in f}
+    assert left == set(before) & set(table.read().inputFiles())
+    assert {r.k: r.v for r in table.read().collect()} == {k: 9 if k == 3 else 1 for k in range(100)}
+    assert table.merge(spark.createDataFrame([], "k long, v long"), upsert) == []
