@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tenantcast.jobs import DEFAULT_AS_OF
 from tenantcast.plans import campaign, loads
@@ -66,3 +66,20 @@ def current_campaign_customers(spark: SparkSession, source_dir: str, table_dir:
     table = KeyedTable(spark, table_dir or new_work_dir(spark, "current_campaign_customers"), campaign.CURRENT_SCHEMA, campaign.KEY)
     table.merge(read_table(spark, source_dir, "campaign_customers"), campaign.upsert_current)
     return table.read().select(*campaign.CURRENT_COLUMNS)
+
+
+def load_release_check(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge each campaign and mailing-list load by its usual size.
+
+    All rows of SMALL and LARGE loads go to ``<output_dir>/quarantine/<table>``, those of other
+    loads, unchanged, to ``<output_dir>/released/<table>``.
+    """
+    out, feeds = output_dir or new_work_dir(spark, "load_release"), _feeds(spark, source_dir)
+    loads.load_verdicts(feeds).write.mode("overwrite").parquet(f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    held = verdicts.filter(F.col("verdict").isin("SMALL", "LARGE"))
+    for name, rows in feeds.items():
+        of_table = held.filter(F.col("source_table") == name).select("tenant_id", "load_date_time")
+        for folder, kind in (("quarantine", "left_semi"), ("released", "left_anti")):
+            rows.join(of_table, ["tenant_id", "load_date_time"], kind).select(*rows.columns).write.mode("overwrite").parquet(f"{out}/{folder}/{name}")
+    return verdicts

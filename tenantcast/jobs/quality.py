@@ -7,7 +7,7 @@ the cluster's shared folder).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tenantcast.plans import quality, subscriptions
 from tenantcast.session import new_work_dir
@@ -15,15 +15,15 @@ from tenantcast.sources.tables import read_table
 
 
 def validate_vendor_prospects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write failing checks to ``<output_dir>/quarantine``, the whole failing rows to
-    ``<output_dir>/quarantined_rows`` and passing rows to ``<output_dir>/clean``;
-    return the quarantine table."""
+    """Write failing rows with a list of their failed checks to ``<output_dir>/quarantine`` and
+    passing rows, unchanged, to ``<output_dir>/clean``; return a row per failed check."""
     out = output_dir or new_work_dir(spark, "validate_vendor_prospects")
-    prospects = read_table(spark, source_dir, "prospects")
-    quality.prospect_checks(prospects).write.mode("overwrite").parquet(f"{out}/quarantine")
-    quality.failing_prospects(prospects).write.mode("overwrite").parquet(f"{out}/quarantined_rows")
-    quality.passing_prospects(prospects).write.mode("overwrite").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine")
+    checked = quality.failed_checks(read_table(spark, source_dir, "prospects"))
+    passes = F.size("failed_checks") == 0
+    checked.filter(~passes).write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.filter(passes).drop("failed_checks").write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/quarantine").select(
+        "tenant_id", "prospect_key", "data_load_date", F.explode("failed_checks").alias("check"))
 
 
 def validate_subscriptions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantcast.jobs import DEFAULT_AS_OF
 from tenantcast.plans import approx, payments, quality, vendor
-from tenantcast.sources.tables import read_table
+from tenantcast.sources.tables import read_table, read_tables
 
 
 def prospects_not_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,3 +113,8 @@ def approx_distinct_subscribers_by_provider(spark: SparkSession, source_dir: str
 def prospect_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prospect rows failing a check, one row per row and check."""
     return quality.prospect_checks(read_table(spark, source_dir, "prospects"))
+
+
+def customer_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Converted prospects from first vendor load through conversion to first mailing and welcome campaign."""
+    return vendor.customer_journey(*read_tables(spark, source_dir, "prospect_customer_map", "prospects", "mailing_list", "campaign_customers"))

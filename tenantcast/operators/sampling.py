@@ -14,19 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def sample_per_group(df: DataFrame, by: Sequence[str], k: int, seed: int,
-                     margin: float | None = None) -> DataFrame:
+                     margin: float | None = None, row_id: Sequence[Column] | None = None) -> DataFrame:
     """``min(k, n)`` uniformly chosen rows of each group of ``by``.
 
     ``margin`` is how many candidates beyond ``k`` a group is expected to
     keep (default ``10 + 4 * sqrt(k)``, about four standard deviations).
+    ``row_id`` tells equal rows apart, such as their place in a stored table;
+    without it, copies of a row are drawn together or not at all.
     """
     by = list(by)
-    # The draw comes from the seed and the row's content, so partitioning doesn't matter.
-    content = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])
+    # The draw comes from the seed and the row's identity or content, so partitioning doesn't matter.
+    content = F.xxhash64(F.lit(seed), *(row_id or [F.col(f"`{c}`") for c in df.columns]))
     scored = df.withColumn("__draw", F.xxhash64(content, F.lit(seed)) / F.lit(2.0 ** 64) + 0.5)
     sizes = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
     extra = 10.0 + 4.0 * float(k) ** 0.5 if margin is None else float(margin)

@@ -175,3 +175,21 @@ def undelivered_loads(feeds: dict[str, DataFrame], requests: DataFrame) -> DataF
                  & (loads["next_load"].isNull() | (asked["received_at"] < loads["next_load"])))
     return (loads.join(asked, delivered, "left_anti")
             .select("source_table", "tenant_id", "load_date_time", "rows", F.col("next_load").isNotNull().alias("superseded")))
+
+
+def load_verdicts(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Each load's size beside the usual one, the median of up to seven loads before it.
+
+    Exact duplicates count once. ``verdict`` is NEW with fewer than three earlier
+    loads, SMALL below half the usual size, LARGE above twice that, else OK.
+    """
+    sizes = reduce(DataFrame.unionByName, [
+        df.distinct().groupBy("tenant_id", "load_date_time").agg(F.count(F.lit(1)).alias("rows"))
+          .select(F.lit(name).alias("source_table"), "tenant_id", "load_date_time", "rows") for name, df in feeds.items()])
+    before = Window.partitionBy("source_table", "tenant_id").orderBy("load_date_time").rowsBetween(-7, -1)
+    earlier, n, rows = F.col("earlier"), F.size("earlier"), F.col("rows")
+    median = (F.get(earlier, F.floor((n - 1) / 2).cast("int")) + F.get(earlier, F.floor(n / 2).cast("int"))) / 2
+    sizes = sizes.withColumn("earlier", F.sort_array(F.collect_list("rows").over(before)))
+    return sizes.withColumn("usual_rows", F.when(n >= 3, median)).drop("earlier").withColumn(
+        "verdict", F.when(F.col("usual_rows").isNull(), "NEW").when(rows * 2 < F.col("usual_rows"), "SMALL")
+                    .when(rows > F.col("usual_rows") * 2, "LARGE").otherwise("OK"))

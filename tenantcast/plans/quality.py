@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 # A stored move date: four digits, '-', a month 00-12, '-', a day 00-31.
 MOVE_DATE_SHAPE = r"^[0-9]{4}-(0[0-9]|1[0-2])-([0-2][0-9]|3[01])\z"
@@ -11,34 +11,13 @@ ZIP_SHAPE = r"^[0-9]{5}\z"
 EMAIL_SHAPE = r"^[^@]+@[^@]+\z"
 
 
-def prospect_checks(prospects: DataFrame) -> DataFrame:
-    """One row per prospect row and failed check (BLANK_KEY, BAD_MOVE_DATE,
-    BAD_ZIP, BAD_EMAIL); repeated rows are reported each time."""
+def failed_checks(prospects: DataFrame) -> DataFrame:
+    """Prospect rows with a list of the checks that they fail: BLANK_KEY, BAD_MOVE_DATE, BAD_ZIP, BAD_EMAIL."""
     md, zc, em = F.col("move_date"), F.col("zipcode"), F.col("email")
     checks = F.array(
         F.when(F.rtrim("prospect_key") == F.lit(""), F.lit("BLANK_KEY")),
-        F.when(md.isNotNull() & (md != F.lit("0000-00-00")) & ~md.rlike(MOVE_DATE_SHAPE),
-               F.lit("BAD_MOVE_DATE")),
-        F.when(zc.isNotNull() & ~zc.rlike(ZIP_SHAPE), F.lit("BAD_ZIP")),
-        F.when(em.isNotNull() & ~em.rlike(EMAIL_SHAPE), F.lit("BAD_EMAIL")),
+        F.when((md != F.lit("0000-00-00")) & ~md.rlike(MOVE_DATE_SHAPE), F.lit("BAD_MOVE_DATE")),
+        F.when(~zc.rlike(ZIP_SHAPE), F.lit("BAD_ZIP")),
+        F.when(~em.rlike(EMAIL_SHAPE), F.lit("BAD_EMAIL")),
     )
-    return (prospects.select("tenant_id", "prospect_key", "data_load_date",
-                             F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("check")))
-
-
-def _passes() -> Column:
-    md, zc, em = F.col("move_date"), F.col("zipcode"), F.col("email")
-    return (F.coalesce(F.rtrim("prospect_key") != F.lit(""), F.lit(True))
-            & (md.isNull() | (md == F.lit("0000-00-00")) | md.rlike(MOVE_DATE_SHAPE))
-            & (zc.isNull() | zc.rlike(ZIP_SHAPE))
-            & (em.isNull() | em.rlike(EMAIL_SHAPE)))
-
-
-def passing_prospects(prospects: DataFrame) -> DataFrame:
-    """Prospect rows that fail no check, unchanged."""
-    return prospects.filter(_passes())
-
-
-def failing_prospects(prospects: DataFrame) -> DataFrame:
-    """Prospect rows that fail a check, with all their columns."""
-    return prospects.filter(~_passes())
+    return prospects.withColumn("failed_checks", F.array_compact(checks))

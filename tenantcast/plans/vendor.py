@@ -121,3 +121,25 @@ def active_feature_signups(signups: DataFrame, as_of) -> DataFrame:
     return (signups.filter(active)
             .groupBy("tenant_id", F.lower(F.trim("feature_name")).alias("feature"))
             .agg(F.count(F.lit(1)).alias("signups"), F.min("active_start_date").alias("since")))
+
+
+def customer_journey(mapping: DataFrame, prospects: DataFrame, mailing: DataFrame, campaign: DataFrame) -> DataFrame:
+    """For each converted customer: first seen as a prospect, converted, first mailed and first welcomed.
+
+    Mailings and welcome flags count from the conversion on; times that never came are null.
+    """
+    key = ["tenant_id", "customer_key"]
+    pairs = mapping.filter(F.col("customer_key").isNotNull()).groupBy(*key, "prospect_key").agg(F.min("data_load_date").alias("converted_at"))
+    first_seen = prospects.groupBy("tenant_id", "prospect_key").agg(F.min("data_load_date").alias("prospect_since"))
+    customers = (pairs.join(first_seen, ["tenant_id", "prospect_key"], "left").groupBy(*key)
+                 .agg(F.min("prospect_since").alias("prospect_since"), F.min("converted_at").alias("converted_at")))
+
+    def since_conversion(rows: DataFrame) -> DataFrame:
+        return rows.join(customers.select(*key, "converted_at"), key).filter(F.col("load_date_time") >= F.col("converted_at")).groupBy(*key)
+
+    mailed = since_conversion(mailing.select(*key, "load_date_time", "list_id")).agg(
+        F.min("load_date_time").alias("first_mailed_at"), F.count_distinct("list_id").alias("lists"))
+    welcomed = since_conversion(campaign.filter("cm_welcome = 1").select(*key, "load_date_time")).agg(
+        F.min("load_date_time").alias("first_welcome_at"))
+    return customers.join(mailed, key, "left").join(welcomed, key, "left").select(
+        *key, "prospect_since", "converted_at", "first_mailed_at", F.coalesce("lists", F.lit(0)).alias("lists"), "first_welcome_at")

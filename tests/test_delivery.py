@@ -5,6 +5,7 @@ import datetime as dt
 import glob
 import io
 import os
+import zlib
 
 import pytest
 from collections import Counter
@@ -142,3 +143,26 @@ def test_sample_falls_back_for_short_groups(spark):
     sample = sample_per_group(df, ["tenant_id"], 50, seed=11, margin=-45).collect()
     assert Counter(r.tenant_id for r in sample) == {0: 5, 1: 50, 2: 50}
     assert len({(r.tenant_id, r.i) for r in sample}) == len(sample)
+
+
+def test_copies_of_a_row_are_drawn_apart(spark, scratch):
+    # made-up rows: 50 copies of one among 100
+    spark.createDataFrame([(1, "same" if i % 2 else f"row{i}") for i in range(100)], "tenant_id bigint, v string").coalesce(1).write.parquet(scratch + "/t")
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    chosen = [sample_per_group(spark.read.parquet(scratch + "/t"), ["tenant_id"], 20, seed, row_id=place).filter("v = 'same'").count()
+              for seed in range(8)]
+    assert all(2 <= n <= 18 for n in chosen) and 60 <= sum(chosen) <= 100
+
+
+def test_totals_of_published_prospects(spark, scratch):
+    from tenantcast.jobs.delimited import prospect_file_delivery
+    from tenantcast.plans.feeds import prospects_layout
+    from tenantcast.sources.delimited import delimited_lines
+
+    source = data_dir("odd")
+    got = {tuple(r) for r in prospect_file_delivery(spark, source, "2026-12-15 12:00:00", output_root=scratch).collect()}
+    want = {}
+    for r in delimited_lines(prospects_layout(spark.read.parquet(f"{source}/prospects.parquet"), "2026-12-15 12:00:00")).collect():
+        line, (rows, size, checksum) = r.line.encode(), want.get(r.tenant_id, (0, 0, 0))
+        want[r.tenant_id] = rows + 1, size + len(line), checksum + zlib.crc32(line)
+    assert got == {(tenant, *totals) for tenant, totals in want.items()}

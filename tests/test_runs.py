@@ -14,6 +14,7 @@ from tenantcast.jobs import runs
 from tenantcast.plans.loads import undelivered_loads
 from tenantcast.runs.feeds import dataset_builders
 from tenantcast.schemas import CUSTOMER_BODY
+from tenantcast.sources.deliveries import current_parts
 
 CATALOG = ("export_key string, step int, cluster string, database_name string, export_name string, "
            "vendor string, dataset string, bucket string, prefix string")
@@ -128,16 +129,17 @@ def test_feeds_read_only_the_requested_tenants(spark, scratch):
 def test_declared_datasets_are_published_and_fail_alone(spark, scratch):
     _write_tables(spark, scratch, [1, 2], [1])
     declared = [("keys", "SELECT tenant_id, customer_key, :date, NULL FROM vendor_customers"),
+                ("capitals", "WITH c AS (SELECT * FROM `Vendor_Customers` x) SELECT c.Tenant_Id FROM c JOIN PROSPECT_CUSTOMER_MAP m ON c.tenant_id = m.tenant_id"),
                 ("none", "SELECT tenant_id FROM vendor_customers WHERE customer_key = 'no such key'"),
                 ("broken", "SELECT tenant_id FROM missing_table")]
     out = f"{scratch}/declared"
     got = runs.declared_sql_datasets(spark, scratch, "2026-12-15 12:00:00", declared, out).collect()
     assert sorted((r.dataset, r.tenant_id, r.line) for r in got) == [
-        ("keys", t, f"{t}\x1fcustomer_key-{t}\x1f2026-12-15\x1f\r\n") for t in (1, 2)]
-    with open(f"{out}/keys/2/2026-12-15/keys.txt", newline="") as file:
-        assert file.read() == "2\x1fcustomer_key-2\x1f2026-12-15\x1f\r\n"
+        ("capitals", 1, "1\r\n"), *[("keys", t, f"{t}\x1fcustomer_key-{t}\x1f2026-12-15\x1f\r\n") for t in (1, 2)]]
+    (parts,) = current_parts(spark, out, ["keys/2/2026-12-15/keys.txt"]).values()
+    assert [r.value for r in spark.read.text(parts, wholetext=True).collect()] == ["2\x1fcustomer_key-2\x1f2026-12-15\x1f\r\n"]
     outcomes = {r.dataset: r.status for r in spark.read.parquet(f"{out}/_outcomes").collect()}
-    assert outcomes == {"keys": "SUCCESS", "none": "EMPTY", "broken": "ERROR"}
+    assert outcomes == {"keys": "SUCCESS", "capitals": "SUCCESS", "none": "EMPTY", "broken": "ERROR"}
 
 
 def test_loads_are_delivered_by_a_request_before_the_next_load(spark):
