@@ -16,7 +16,8 @@ Links are found in two steps, so that no group of near copies is ever expanded
 into pairs: first every set is compared with two leaders per signature, then only
 sets of still different components are compared. Before any n-grams are read, a
 parity sketch rules pairs out: each n-gram flips one of 256 bits, so two sketches
-differ in no more bits than their sets differ in n-grams.
+differ in no more bits than their sets differ in n-grams. Comparing whole groups takes a
+second sketch with at least a bit for each n-gram, which tells large sets apart as well as small ones.
 """
 
 from __future__ import annotations
@@ -142,12 +143,12 @@ def _describe_sets(texts: DataFrame, scheme: SignatureScheme, length: int, keep:
             check = [int(mix(mix(s) ^ _ODD).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
             signs = [scheme.signatures(s).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
             return ([_code(s) for s in sets], check, [len(s) for s in sets], *np.array([_parity(s) for s in sets]).T,
-                    pa.array(signs, pa.list_(pa.int64())))
+                    pa.array([_sized_parity(s) for s in sets], pa.list_(pa.int64())), pa.array(signs, pa.list_(pa.int64())))
 
         return compute
 
     return map_texts(texts, "text", keep, "set_code long, set_check long, n long, " + ", ".join(f"{p} long" for p in PARITY)
-                     + ", signatures array<long>", setup)
+                     + ", sketch array<long>, signatures array<long>", setup)
 
 
 PARITY = [f"parity_{i}" for i in range(4)]
@@ -159,6 +160,24 @@ def _parity(codes: np.ndarray, width: int = 256) -> np.ndarray:
     return np.packbits(np.bincount(bits, minlength=width).astype(np.uint8) & 1).view(np.int64)
 
 
+def _sized_parity(codes: np.ndarray) -> np.ndarray:
+    """Sketch of 64 bits times a power of two, with at least a bit for each element."""
+    return _parity(codes, 64 << max(len(codes) - 1, 0).bit_length() - 6 if len(codes) > 64 else 64)
+
+
+def _sketches_apart() -> Column:
+    """Number of bits in which the sized sketches of a and b differ. The longer is folded to the length of the
+    other, at most once for sets that may be similar."""
+    length = F.least(F.size("a.sketch"), F.size("b.sketch"))
+
+    def folded(side: str, i: Column) -> Column:
+        words = F.col(f"{side}.sketch")
+        return F.get(words, i).bitwiseXOR(F.when(F.size(words) > length, F.get(words, i + length)).otherwise(F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0),
+                       lambda total, i: total + F.bit_count(folded("a", i).bitwiseXOR(folded("b", i))))
+
+
 def _may_be_similar(percent: int) -> Column:
     """False for pairs of sets, a and b, that their sizes and sketches rule out."""
     sketched = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY), F.lit(0))
@@ -191,8 +210,8 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``n_shingles`` (size of its set) and ``component_id`` (smallest id that links
     reach, its own included). Null texts and texts without words have no
     n-grams and no links. Rows that repeat an id count as one document; rows
-    without id link others, but their component may lack an id. Intermediate
-    tables go to the session's shared folder.
+    without id link others and get the smallest id of their class, null if it has none.
+    Intermediate tables go to the session's shared folder.
     """
     spark = df.sparkSession
     work = new_work_dir(spark, "similar-documents")
@@ -207,9 +226,10 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = saved(_describe_sets(texts, scheme, length, ["id", "text_key"]), "sets")
     identity = ["set_code", "set_check", "n"]
     traits = ["set_code", "n", *PARITY]
-    # Equal sets are one vertex, named by its smallest id; one of its texts stands for it.
-    vertices = saved(sets.filter("n > 0").groupBy(*identity, *PARITY).agg(F.min(F.struct("id", "text_key")).alias("own"), F.min("id").alias("vertex"))
-                     .select(*identity, *PARITY, "vertex", "own.*"), "vertices")
+    # Equal sets are one vertex; one of their texts stands for them.
+    vertices = saved(sets.filter("n > 0").groupBy(*identity, *PARITY)
+                     .agg(F.min(F.struct("id", "text_key")).alias("own"), F.min("id").alias("low_id"), F.first("sketch").alias("sketch"))
+                     .select(*identity, *PARITY, "low_id", "sketch", "own.*"), "vertices")
 
     rows = sets.select(F.explode("signatures").alias("signature"), "set_code")
     repeated = rows.groupBy("signature").agg(F.count("*").alias("rows")).filter("rows > 1").select("signature")
@@ -225,9 +245,9 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pairs = saved(chosen.select(F.least("leader", "set_code").alias("a"), F.greatest("leader", "set_code").alias("b")).distinct(), "leader-pairs")
 
     def describe(pairs: DataFrame, value: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
-        """(set_code, vertex, value) of the sets in ``pairs``, named for either side. ``value`` turns a set into 64-bit numbers."""
+        """(set_code, value) of the sets in ``pairs``, named for either side. ``value`` turns a set into 64-bit numbers."""
         wanted = pairs.select(F.col("a").alias("set_code")).union(pairs.select("b")).distinct()
-        chosen = vertices.join(wanted, "set_code", "left_semi").select("id", "text_key", "vertex")
+        chosen = vertices.join(wanted, "set_code", "left_semi").select("id", "text_key")
         held = texts.join(checked_broadcast(chosen), texts["id"].eqNullSafe(chosen["id"]) & (texts["text_key"] == chosen["text_key"]))
 
         def setup():
@@ -236,8 +256,9 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 return [_code(s) for s in sets], pa.array([value(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
             return compute
 
-        found = map_texts(held.select("vertex", texts["text"]), "text", ["vertex"], "set_code long, value array<long>", setup)
-        return tuple(found.select(F.col("set_code").alias(x), F.col("vertex").alias(f"vertex_{x}"), F.col("value").alias(f"value_{x}")) for x in "ab")
+        # An id with one text may have it in several rows.
+        found = map_texts(held.select(texts["text"]), "text", [], "set_code long, value array<long>", setup).dropDuplicates(["set_code"])
+        return tuple(found.select(F.col("set_code").alias(x), F.col("value").alias(f"value_{x}")) for x in "ab")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """Edges between the vertices of those pairs that are similar."""
@@ -254,21 +275,24 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
         common = F.size(F.array_intersect("value_a", "value_b"))
         together = F.size("value_a") + F.size("value_b")
         return saved(close.join(b, "b").join(a, "a").filter(common * (100 + percent) >= together * percent)
-                     .select(F.col("vertex_a").alias("src"), F.col("vertex_b").alias("dst")).distinct(), f"{name}-links")
+                     .select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{name}-links")
 
     near = links(pairs, "leader")
-    nodes = vertices.select(F.col("vertex").alias("v")).distinct()
+    nodes = vertices.select(F.col("set_code").alias("v")).distinct()
     found = connected_components(nodes, near)
     # Sets that share a signature but no component yet may still be similar.
-    placed = shared.join(vertices.join(found, F.col("vertex") == F.col("v")).select(*traits, "component"), "set_code")
+    placed = shared.join(vertices.join(found, F.col("set_code") == F.col("v")).select(*traits, "component"), "set_code")
     mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("signature")
-    apart = saved(placed.join(mixed, "signature", "left_semi"), "apart")
+    apart = saved(placed.join(mixed, "signature", "left_semi"), "apart").join(vertices.select("set_code", "sketch"), "set_code")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_code") < F.col("b.set_code"))
-                                  & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent))
+                                  & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent)
+                                  & (_sketches_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
             .select(F.col("a.set_code").alias("a"), F.col("b.set_code").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     more = links(saved(rest, "other-pairs"), "other")
     if not more.isEmpty():
         found = connected_components(nodes, near.unionByName(more))
-    classes = vertices.join(found, F.col("vertex") == F.col("v"), "left").select(*identity, "component")
+    placed = vertices.join(found, F.col("set_code") == F.col("v")).select(*identity, "low_id", "component")
+    lowest = placed.groupBy("component").agg(F.min("low_id").alias("component_id"))
+    classes = placed.join(lowest, "component").select(*identity, "component_id")
     return (sets.join(classes, identity, "left")
-            .select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
+            .select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
