@@ -12,9 +12,9 @@ exactly. The signatures a set really needs are chosen by cost:
 * In the lowest band, where only one n-gram may differ, halves of a set would say
   little; there the whole set and its one-deletion neighbours are indexed instead.
 
-Links are found in two steps, so that no group of near copies is ever expanded
-into pairs: first every set is compared with two leaders per signature, then only
-sets of still different components are compared. Before any n-grams are read, a
+Links are found in steps, so that no group of near copies is ever expanded into
+pairs: first every set is compared with two leaders per signature, then with leaders of other
+components, and only sets of still different components are compared with each other. Before any n-grams are read, a
 parity sketch rules pairs out: each n-gram flips one of 256 bits, so two sketches
 differ in no more bits than their sets differ in n-grams. Comparing whole groups takes a
 second sketch with at least a bit for each n-gram, which tells large sets apart as well as small ones.
@@ -142,8 +142,10 @@ def _describe_sets(texts: DataFrame, scheme: SignatureScheme, length: int, keep:
             sets = [shingles(t or "", length) for t in texts.to_pylist()]
             check = [int(mix(mix(s) ^ _ODD).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets]
             signs = [scheme.signatures(s).view(np.int64) if len(s) else s.view(np.int64) for s in sets]
-            return ([_code(s) for s in sets], check, [len(s) for s in sets], *np.array([_parity(s) for s in sets]).T,
-                    pa.array([_sized_parity(s) for s in sets], pa.list_(pa.int64())), pa.array(signs, pa.list_(pa.int64())))
+            sketches = [_sized_parity(s) for s in sets]
+            short = np.array([np.bitwise_xor.reduce(sketch.reshape(-1, 4)) for sketch in sketches])  # folded to 256 bits
+            return ([_code(s) for s in sets], check, [len(s) for s in sets], *short.T,
+                    pa.array(sketches, pa.list_(pa.int64())), pa.array(signs, pa.list_(pa.int64())))
 
         return compute
 
@@ -161,8 +163,8 @@ def _parity(codes: np.ndarray, width: int = 256) -> np.ndarray:
 
 
 def _sized_parity(codes: np.ndarray) -> np.ndarray:
-    """Sketch of 64 bits times a power of two, with at least a bit for each element."""
-    return _parity(codes, 64 << max(len(codes) - 1, 0).bit_length() - 6 if len(codes) > 64 else 64)
+    """Sketch of 256 bits times a power of two, with at least a bit for each element."""
+    return _parity(codes, 256 << (max(len(codes), 256) - 1).bit_length() - 8)
 
 
 def _sketches_apart() -> Column:
@@ -238,11 +240,15 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                .select("signature", F.explode(F.array("first", "last")).alias("leader")))
     met = shared.join(leaders, "signature").filter("set_code != leader").select("set_code", "leader").distinct()
     a, b = (vertices.select(*traits).alias(side) for side in "ab")
-    # Of all leaders that a set may resemble it is compared with two, so n-grams travel twice at most.
-    chosen = (met.alias("met").join(a, F.col("met.leader") == F.col("a.set_code")).join(b, F.col("met.set_code") == F.col("b.set_code"))
-              .filter(_may_be_similar(percent)).groupBy("met.set_code").agg(F.min("leader").alias("first"), F.max("leader").alias("last"))
-              .select("set_code", F.explode(F.array("first", "last")).alias("leader")))
-    pairs = saved(chosen.select(F.least("leader", "set_code").alias("a"), F.greatest("leader", "set_code").alias("b")).distinct(), "leader-pairs")
+
+    def nearest(met: DataFrame) -> DataFrame:
+        """Pairs of each set with two of the leaders that it may resemble, so n-grams travel twice at most."""
+        chosen = (met.alias("met").join(a, F.col("met.leader") == F.col("a.set_code")).join(b, F.col("met.set_code") == F.col("b.set_code"))
+                  .filter(_may_be_similar(percent)).groupBy("met.set_code").agg(F.min("leader").alias("first"), F.max("leader").alias("last"))
+                  .select("set_code", F.explode(F.array("first", "last")).alias("leader")))
+        return chosen.select(F.least("leader", "set_code").alias("a"), F.greatest("leader", "set_code").alias("b")).distinct()
+
+    pairs = saved(nearest(met), "leader-pairs")
 
     def describe(pairs: DataFrame, value: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
         """(set_code, value) of the sets in ``pairs``, named for either side. ``value`` turns a set into 64-bit numbers."""
@@ -280,10 +286,22 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     near = links(pairs, "leader")
     nodes = vertices.select(F.col("set_code").alias("v")).distinct()
     found = connected_components(nodes, near)
+
+    def unsettled(rows: DataFrame, found: DataFrame) -> DataFrame:
+        """Rows of signatures that different components share, with a set of the lowest and of the highest one."""
+        placed = rows.join(found.select(F.col("v").alias("set_code"), "component"), "set_code")
+        ends = placed.groupBy("signature").agg(*[f(F.struct("component", "set_code")).alias(end) for f, end in ((F.min, "low"), (F.max, "high"))])
+        return placed.join(ends.filter("low.component < high.component"), "signature")
+
     # Sets that share a signature but no component yet may still be similar.
-    placed = shared.join(vertices.join(found, F.col("set_code") == F.col("v")).select(*traits, "component"), "set_code")
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("signature")
-    apart = saved(placed.join(mixed, "signature", "left_semi"), "apart").join(vertices.select("set_code", "sketch"), "set_code")
+    apart = saved(unsettled(shared, found), "apart")
+    others = apart.select("set_code", "component", F.explode(F.array("low", "high")).alias("leader")).filter("component != leader.component")
+    pairs = saved(nearest(others.select("set_code", F.col("leader.set_code").alias("leader")).distinct()).join(pairs, ["a", "b"], "left_anti")
+                  .unionByName(pairs.withColumn("old", F.lit(True)), allowMissingColumns=True), "all-leader-pairs")
+    near = near.unionByName(links(pairs.filter("old is null").select("a", "b"), "component"))
+    found = connected_components(nodes, near)
+    apart = saved(unsettled(apart.select("signature", "set_code"), found).select("signature", "set_code", "component"), "still-apart")
+    apart = apart.join(vertices.select(*traits, "sketch"), "set_code")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_code") < F.col("b.set_code"))
                                   & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent)
                                   & (_sketches_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
