@@ -66,10 +66,10 @@ def fit_language_model(rows: Sequence[tuple[str, str]], dimensions: int = 16, ep
 
     Every text also contributes a short random excerpt, so that short texts
     get honest scores. ``rejected_share`` is the share of rightly labelled
-    calibration texts that rejection may cost.
+    calibration texts that rejection may cost. Without rows, all texts are rejected.
     """
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNKNOWN], np.ones((1 << BITS, 2), np.float32), reject_below=2.0)
     random = np.random.default_rng(seed)
     languages = sorted({language for _, language in rows})
     texts, targets = [], []

@@ -57,9 +57,10 @@ def fit_toxicity_model(rows: Sequence[tuple[str, int]], features: int = 600, cer
 
     ``features`` is the most n-grams kept, ``certainty`` how many standard
     errors their log-count ratio must lie from 0, ``penalty`` the L2 weight.
+    Without rows, all texts score 0.5.
     """
     if not rows:
-        raise ValueError("no labelled text to learn toxicity from")
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
     labels = np.array([int(label) for _, label in rows])
     data = [np.frombuffer(text.encode(), np.uint8) for text, _ in rows]
     held = np.zeros((2, 1 << BITS))
