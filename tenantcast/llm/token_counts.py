@@ -26,14 +26,16 @@ OVERLAP_CHARS = 256
 # Encoded words remembered in each worker process.
 MEMORY_WORDS = 400_000
 
+WHITE = " \t\n\v\f\r"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class TokenCounter:
     """Counts tokens for tokenizers that drop white space between words.
 
-    Such a tokenizer encodes a text as its words one by one, so each different
-    word goes through the library once and its token ends are remembered.
+    Such a tokenizer encodes a text as its words one by one. Texts that fit one
+    chunk are counted that way: each different word goes through the library
+    once. Longer ones are encoded chunk by chunk with token offsets.
     """
 
     def __init__(self, path: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS):
@@ -55,31 +57,37 @@ class TokenCounter:
         new = list(words.difference(self.sizes))
         self.sizes.update(zip(new, self._library(new)))
 
-    def encode(self, chunk: str) -> tuple[np.ndarray, np.ndarray]:
-        """Start offset of every word that yields tokens, and the tokens up to and with it."""
-        spans = [(m.start(), m.group()) for m in _WORD.finditer(chunk)]
-        self.learn({word for _, word in spans})
-        return np.array([s for s, _ in spans], np.int64), np.cumsum([self.sizes[w] for _, w in spans], dtype=np.int64)
+    def starts(self, text: str, start: int, stop: int) -> np.ndarray:
+        """Where the tokens of ``text[start:stop]`` begin in ``text``."""
+        offsets = self.tokenizer.encode(text[start:stop], add_special_tokens=False).offsets
+        return np.fromiter((first for first, _ in offsets), np.int64, len(offsets)) + start
 
     def count_chunked(self, text: str) -> int:
         """Tokens of a text of any length, spliced from overlapping chunks."""
-        total = start = 0
-        while True:
-            overlap, stop = self.overlap, start + self.chunk
-            while True:
-                left_starts, left_sums = self.encode(text[start:stop + overlap])
-                if stop + overlap >= len(text):
-                    return total + (int(left_sums[-1]) if len(left_sums) else 0)
-                right_starts, _ = self.encode(text[stop:stop + 2 * overlap])
-                # The first word of the right chunk may be the rest of a longer one; later
-                # starts follow white space. Both sides must see the same start.
-                shared = np.intersect1d(left_starts + start, right_starts[right_starts > 0] + stop)
-                if len(shared):
-                    break
+        total = start = begin = 0
+        stop = self.chunk + self.overlap
+        left = self.starts(text, 0, stop)
+        while stop < len(text):
+            after, overlap = start + self.chunk, self.overlap
+            right_stop = after + self.chunk + overlap
+            right = self.starts(text, after, right_stop)
+            while not (shared := self._boundary(text, left, right, after)):
                 overlap *= 2
-            before = int(np.searchsorted(left_starts + start, shared[0]))
-            total += int(left_sums[before - 1]) if before else 0
-            start = int(shared[0])
+                stop = after + overlap
+                left = self.starts(text, start, stop)
+                if stop >= len(text):
+                    return total + int((left >= begin).sum())
+                if stop > right_stop:
+                    right, right_stop = self.starts(text, after, stop), stop
+            total += int(((left >= begin) & (left < shared)).sum())
+            start, begin, left, stop = after, shared, right, right_stop
+        return total + int((left >= begin).sum())
+
+    @staticmethod
+    def _boundary(text: str, left: np.ndarray, right: np.ndarray, after: int) -> int:
+        """First place beyond ``after`` where both encodings begin a token behind white space; 0 if there is none."""
+        shared = np.intersect1d(left, right[right > after])
+        return next((int(place) for place in shared if text[place - 1] in WHITE), 0)
 
     def count(self, texts: Sequence[str]) -> list[int]:
         words = [_WORD.findall(t) if len(t) <= self.chunk else None for t in texts]
