@@ -36,7 +36,7 @@ def buckets(folded: np.ndarray, offsets: np.ndarray, n: int, bits: int) -> np.nd
     return out
 
 
-def labelled_sample(df: DataFrame, text: str, label: str, rows: int) -> list[tuple[str, object]]:
+def labelled_sample(df: DataFrame, text: str, label: str, rows: int) -> DataFrame:
     """At most ``rows`` different (text, label) rows, chosen evenly by their hash.
 
     Rows without text or label are left out. The choice depends on content
@@ -46,10 +46,7 @@ def labelled_sample(df: DataFrame, text: str, label: str, rows: int) -> list[tup
     hashed = (df.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").alias("label")).dropna()
               .withColumn("hash", F.xxhash64("text", "label")))
     lowest = hashed.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
-    if lowest is None:
-        return []
-    chosen = hashed.filter(F.col("hash") <= lowest).dropDuplicates(["hash"]).limit(rows)
-    return [(r["text"], r["label"]) for r in sorted(chosen.collect(), key=lambda r: r["hash"])]
+    return hashed.filter(F.col("hash") <= F.lit(lowest)).dropDuplicates(["hash"]).select("text", "label")
 
 
 def balanced_sample(df: DataFrame, text: str, label: str, rows: int) -> list[tuple[str, str]]:

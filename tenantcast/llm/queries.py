@@ -32,11 +32,15 @@ def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Toxicity of every document; the model learns from two folds of three."""
+    """Toxicity of every document; the model learns from two folds of three.
+
+    The labels to learn from are chosen before any text is read.
+    """
     documents = read_table(spark, source_dir, "documents")
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic").dropna()
     held_out = F.coalesce(_fold_of(3) == 1, F.lit(False))
-    labelled = documents.select("doc_id", "text").join(labels.filter(~held_out), "doc_id")
+    chosen = labels.filter(~held_out).orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.SAMPLE_ROWS)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     scored = toxicity.score_toxicity(documents, toxicity.learn_toxicity(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
