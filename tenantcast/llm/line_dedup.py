@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tenantcast.session import new_work_dir
 
+# Tasks that share the rows of one line.
+SHARES = 16
+
 
 def _code(line: Column) -> Column:
     """Sixteen bytes that stand for a line, white space at its ends aside."""
@@ -29,7 +32,9 @@ def spread_lines(df: DataFrame, text: str, site: str, min_sites: int, margin: fl
              .select(_code(F.col("line")).alias("line"), "site"))
     # A line seen fewer times than that can't have as many sites; most end here.
     frequent = lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_sites).select("line")
-    sketched = (lines.join(frequent, "line", "left_semi").groupBy("line")
+    # Rows of a very common line meet their sketch in SHARES tasks, which merge their sketches afterwards.
+    shares = frequent.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    sketched = (lines.withColumn("share", F.spark_partition_id() % SHARES).join(shares, ["line", "share"], "left_semi").groupBy("line")
                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"))
                 .filter(F.col("sites") >= min_sites * (1 - margin)))
     near = sketched.filter(F.col("sites") < min_sites * (1 + margin)).select("line")
