@@ -33,7 +33,7 @@ def spread_lines(df: DataFrame, text: str, site: str, min_sites: int, margin: fl
     # A line seen fewer times than that can't have as many sites; most end here.
     frequent = lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_sites).select("line")
     # Rows of a very common line meet their sketch in SHARES tasks, which merge their sketches afterwards.
-    shares = frequent.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    shares = frequent.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))).repartition("line", "share")
     sketched = (lines.withColumn("share", F.spark_partition_id() % SHARES).join(shares, ["line", "share"], "left_semi").groupBy("line")
                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("sites"))
                 .filter(F.col("sites") >= min_sites * (1 - margin)))
