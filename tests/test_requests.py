@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantcast.jobs import runs
+from tenantcast.plans import subscriptions
 from tenantcast.runs.requests import CATALOG, REPORT_FILE, Step
 from tenantcast.sources.deliveries import current_parts, publish_files
 from tenantcast.streaming import jobs as streams
+from tests.conftest import data_dir
 from tests.test_runs import _write_tables
 
 CUSTOMERS = "archive/vendor_sourced_customer_data/{}/vendor_primevend/{}/vendor_sourced_customer_data.txt"
@@ -114,6 +116,15 @@ def test_stream_equals_batches_however_events_arrive(spark, scratch, tables, spl
         assert [line.split("\x1f")[:-1] for line in streamed] == [line.split("\x1f")[:-1] for line in batch]
 
 
+def test_reports_of_many_days_are_sized_in_one_pass(spark, scratch):
+    source, days = data_dir("odd"), [dt.date(2026, 11, 30), dt.date(2026, 12, 1), dt.date(2026, 12, 31), dt.date(2031, 5, 5)]
+    subs, providers, payments = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("subscriptions", "providers", "payments"))
+    targets = spark.createDataFrame([(d,) for d in days], "run_day date")
+    for name in subscriptions.REPORT_KEYS:
+        found = {r.run_day: r.rows for r in subscriptions.report_sizes(name, subs, providers, payments, targets).collect()}
+        assert found == {d: n for d in days if (n := getattr(subscriptions, name)(subs, providers, payments, d).count())}
+
+
 def test_parts_switch_together(spark, scratch):
     rows = spark.range(5000).select(F.lit("a/b.txt").alias("destination"), F.concat(F.lit("x" * 50), "id").alias("line"))
     publish_files(rows, scratch)
