@@ -5,9 +5,10 @@ recur on many pages of a host belong to its template and are deleted, as are
 elements whose tag or class marks them as menus, adverts, forms and the like.
 Inside the article only a whole class name does that, or the part of one that
 names reader comments or notices.
-What a page marks as its article is content and never counts as template, so an
-article that a site shows on many pages stays whole. What stands beside the
-article in the page's main element can be template.
+The site's template reaches into articles too: a block that recurs in many different
+articles of a host, such as a row of share links or an invitation to subscribe, is
+deleted. Headlines and paragraphs never are, and copies of an article count once, so an
+article that a site shows on many pages stays whole.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh3_64_intdigest
 
 from tenantcast.llm.text_blocks import map_texts
+from tenantcast.operators.relational import checked_broadcast
+from tenantcast.session import new_work_dir
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|textarea|iframe)\b.*?(?:</\1\s*>|$)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>?|<[!?][^>]*>?|<|[^<]+", re.S | re.I)
@@ -37,11 +40,14 @@ FURNITURE_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs
                       "share sharing sidebar social sponsored subscribe widget".split())
 # Inside an article, headers hold its headline, and ids of these elements are link targets named after their subject.
 ARTICLE_WORDS = FURNITURE_WORDS - {"header"}
-TARGETS = set("section h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+TARGETS = HEADINGS | {"section"}
 # First or last parts of class names that mark reader comments and notices, inside an article too.
 REMARKS = re.compile(r"(?:comments?|commentlist|alert|notice)(?:[-_].*)?|(?!has|no|with|without).*[-_](?:comments|commentlist|alert|notice)")
 # A form that holds one of these is wrapped around the page.
 PAGE_PARTS = set("article main nav h1".split())
+# Elements inside an article that can belong to the template.
+BLOCKS = set("div section ul header".split())
 # An element that begins closes an open one of its own kind, up to the given parents.
 REPEATING = {"p": {"div", "article", "section", "td", "li", "blockquote", "main", "body"}, "li": {"ul", "ol"},
              "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
@@ -123,20 +129,36 @@ def _walk(root: Element) -> Iterator[tuple[Element, bool]]:
             stack += [(c, False) for c in element.children if isinstance(c, Element)]
 
 
-def hash_subtrees(root: Element) -> set[int]:
-    """Give every element the hash of its whole subtree; return those outside the article and without one."""
+def hash_subtrees(root: Element) -> tuple[set[int], int]:
+    """Give every element the hash of its whole subtree; return those that can be template, and a hash of the story.
+
+    Elements inside an article are returned as the complement of their hash, a negative
+    number. The story is the longest text in the page's articles, by which copies are known.
+    """
     for element, done in _walk(root):
         if done:
             inner = "\0".join([" ".join(c.split()) if isinstance(c, str) else f"<{c.code}" for c in element.children])
             element.code = xxh3_64_intdigest(f"{element.tag}\0{inner}") >> 1
-    outside, stack = set(), [root]
+    found, longest, stack = set(), "", [(root, False)]
     while stack:
-        for child in stack.pop().children:
-            if isinstance(child, Element) and child.tag != "article" and (child.tag != "main" or child.has_article):
-                stack.append(child)
-                if child.children and not child.has_article:
-                    outside.add(child.code)
-    return outside
+        element, inside = stack.pop()
+        for child in element.children:
+            if isinstance(child, str):
+                longest = max(longest, child, key=len) if inside else longest
+                continue
+            within = inside or child.tag == "article" or child.tag == "main" and not child.has_article
+            stack.append((child, within))
+            if not child.children or child.has_article:
+                continue
+            if not within:
+                found.add(child.code)
+            elif inside and child.tag in BLOCKS and not _only_headings(child):
+                found.add(~child.code)
+    return found, xxh3_64_intdigest(" ".join(longest.split())) >> 1
+
+
+def _only_headings(element: Element) -> bool:
+    return all(not c.strip() if isinstance(c, str) else c.tag in HEADINGS for c in element.children)
 
 
 def _articles(root: Element, strict: bool) -> list[Element]:
@@ -164,7 +186,7 @@ def main_text(root: Element, template: set[int]) -> str:
             part, inside = stack.pop()
             if isinstance(part, str):
                 pieces.append(part)
-            elif not (part.intruder if inside else part.furniture) and (inside or part.has_article or part.code not in template):
+            elif not (part.intruder if inside else part.furniture) and (part.has_article or (~part.code if inside else part.code) not in template):
                 edge = [] if part.tag in INLINE else [(" ", inside)]
                 inside = inside or part.tag == "article"
                 stack += edge + [(c, inside) for c in reversed(part.children)] + edge
@@ -176,23 +198,29 @@ def extract_text(df: DataFrame, keep: Sequence[str] = ("page_id", "url"), html:
     """``text`` and ``n_chars`` of every page beside its ``keep`` columns.
 
     An element outside the article is template if at least ``min_pages`` pages of
-    the host and ``min_share`` of them hold it. Null pages give an empty text;
-    pages without a readable host share one. Repeated rows get repeated results.
+    the host and ``min_share`` of them hold it; a block inside articles, if that many
+    different articles do. Null pages give an empty text; pages without a readable host
+    share one. Repeated rows get repeated results. The templates go to the session's shared folder.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(f"`{url}`"), r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    pages = df.withColumns({"page_host": host, "page_key": F.xxhash64(F.col(f"`{html}`"))})
+    pages = df.withColumn("page_host", host)
 
     def setup_codes():
-        return lambda pages: [pa.array([list(hash_subtrees(parse(p or ""))) for p in pages.to_pylist()], pa.list_(pa.int64()))]
+        def compute(pages: pa.Array):
+            found = [hash_subtrees(parse(p or "")) for p in pages.to_pylist()]
+            return pa.array([list(codes) for codes, _ in found], pa.list_(pa.int64())), [story for _, story in found]
+        return compute
 
-    seen = map_texts(pages, html, ["page_host", "page_key"], "codes array<long>", setup_codes)
-    elements = seen.select("page_host", "page_key", F.explode("codes").alias("code"))
+    seen = map_texts(pages, html, ["page_host"], "codes array<long>, story long", setup_codes)
+    elements = seen.select("page_host", "story", F.explode("codes").alias("code")).withColumn("story", F.when(F.col("code") < 0, F.col("story")))
+    held = F.when(F.col("code") < 0, F.count_distinct("story")).otherwise(F.count("*"))
     sizes = pages.groupBy("page_host").agg(F.count("*").alias("host_pages"))
-    template = (elements.groupBy("page_host", "code").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+    template = (elements.groupBy("page_host", "code").agg(held.alias("n")).filter(F.col("n") >= min_pages)
                 .join(sizes, "page_host").filter(F.col("n") >= F.col("host_pages") * min_share))
-    # Each page needs only those of its own elements that are template.
-    framed = (elements.join(template, ["page_host", "code"], "left_semi")
-              .groupBy("page_host", "page_key").agg(F.collect_set("code").alias("template_codes")))
+    # A host has few template elements: at most 1 / min_share times as many as an average page has elements.
+    saved = new_work_dir(df.sparkSession, "page-templates")
+    template.groupBy("page_host").agg(F.collect_list("code").alias("template_codes")).write.parquet(saved)
+    templates = checked_broadcast(df.sparkSession.read.parquet(saved))
 
     def setup_text():
         def compute(pages: pa.Array, template: pa.Array):
@@ -205,11 +233,4 @@ def extract_text(df: DataFrame, keep: Sequence[str] = ("page_id", "url"), html:
             return texts, [len(t) for t in texts]
         return compute
 
-    def texts(pages: DataFrame) -> DataFrame:
-        return map_texts(pages, html, keep, "text string, n_chars long", setup_text, also=["template_codes"])
-
-    # Where a page marks only its article, no template code is used, so its html needn't be shuffled.
-    tags = [F.col(f"`{html}`").rlike(rf"(?i)<{tag}\b") for tag in ("article", "main")]
-    marked = F.coalesce(tags[0] != tags[1], F.lit(True))
-    direct = pages.filter(marked).withColumn("template_codes", F.lit(None).cast("array<long>"))
-    return texts(direct).unionByName(texts(pages.filter(~marked).join(framed, ["page_host", "page_key"], "left")))
+    return map_texts(pages.join(templates, "page_host", "left"), html, keep, "text string, n_chars long", setup_text, also=["template_codes"])

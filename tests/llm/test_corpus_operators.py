@@ -218,6 +218,15 @@ def test_template_goes_beside_the_article_and_not_inside(spark):
     assert got == {i: f"same words story {i} about {i}" for i in range(12)} | {20 + i: "same words story 0" for i in range(12)}
 
 
+def test_blocks_that_recur_in_different_articles_are_template(spark):
+    page = ("<article><h1>Head {0}</h1><div>Read us <b>every</b> day</div><p>same words</p><section><h2>Sources</h2></section>"
+            "<p>a longer story, number {0}</p><div>note {0}</div></article>")
+    rows = [(i, "http://a.example/p", page.format(i)) for i in range(12)] + [(20 + i, "http://b.example/p", page.format(0)) for i in range(12)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Head {i} same words Sources a longer story, number {i} note {i}" for i in range(12)} | {
+        20 + i: "Head 0 Read us every day same words Sources a longer story, number 0 note 0" for i in range(12)}
+
+
 def test_models_learn_and_handle_odd_texts(spark):
     rng = random.Random(9)
     words = {"aa": ["the", "thing", "with"], "bb": ["que", "ción", "para"], "cc": ["über", "schön", "nicht"]}
