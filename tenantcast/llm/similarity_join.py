@@ -13,8 +13,8 @@ exactly. The signatures a set really needs are chosen by cost:
   little; there the whole set and its one-deletion neighbours are indexed instead.
 
 Links are found in steps, so that no group of near copies is ever expanded into
-pairs: first every set is compared with two leaders per signature, then with leaders of other
-components, and only sets of still different components are compared with each other. Before any n-grams are read, a
+pairs: first every set is compared with two leaders per signature, then, in a few rounds, with those leaders of other
+components that look most like it, and only sets of still different components are compared with each other. Before any n-grams are read, a
 parity sketch rules pairs out: each n-gram flips one of 256 bits, so two sketches
 differ in no more bits than their sets differ in n-grams. Comparing whole groups takes a
 second sketch with at least a bit for each n-gram, which tells large sets apart as well as small ones.
@@ -40,6 +40,9 @@ from tenantcast.session import new_work_dir
 SAMPLE_TEXTS = 5_000
 FREQUENT = 4
 
+# Times that sets are compared with leaders of other components before all that are still apart meet.
+ROUNDS = 3
+
 # Bits of the sketch that candidates get besides the short one.
 WIDE_BITS = 8192
 
@@ -180,10 +183,14 @@ def _sketches_apart() -> Column:
                        lambda total, i: total + F.bit_count(folded("a", i).bitwiseXOR(folded("b", i))))
 
 
+def _short_sketches_apart() -> Column:
+    """Number of bits in which the short sketches of a and b differ."""
+    return sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY), F.lit(0))
+
+
 def _may_be_similar(percent: int) -> Column:
     """False for pairs of sets, a and b, that their sizes and sketches rule out."""
-    sketched = sum((F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY), F.lit(0))
-    return (sketched * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)) & (
+    return (_short_sketches_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)) & (
         F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
 
 
@@ -241,14 +248,14 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     met = shared.join(leaders, "signature").filter("set_code != leader").select("set_code", "leader").distinct()
     a, b = (vertices.select(*traits).alias(side) for side in "ab")
 
-    def nearest(met: DataFrame) -> DataFrame:
+    def with_leaders(met: DataFrame, *choice: Column) -> DataFrame:
         """Pairs of each set with two of the leaders that it may resemble, so n-grams travel twice at most."""
         chosen = (met.alias("met").join(a, F.col("met.leader") == F.col("a.set_code")).join(b, F.col("met.set_code") == F.col("b.set_code"))
-                  .filter(_may_be_similar(percent)).groupBy("met.set_code").agg(F.min("leader").alias("first"), F.max("leader").alias("last"))
-                  .select("set_code", F.explode(F.array("first", "last")).alias("leader")))
+                  .filter(_may_be_similar(percent)).groupBy("met.set_code").agg(F.array_compact(F.array(*choice)).alias("leaders"))
+                  .select("set_code", F.explode("leaders").alias("leader")))
         return chosen.select(F.least("leader", "set_code").alias("a"), F.greatest("leader", "set_code").alias("b")).distinct()
 
-    pairs = saved(nearest(met), "leader-pairs")
+    compared = saved(with_leaders(met, F.min("leader"), F.max("leader")), "leader-pairs")
 
     def describe(pairs: DataFrame, value: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
         """(set_code, value) of the sets in ``pairs``, named for either side. ``value`` turns a set into 64-bit numbers."""
@@ -283,7 +290,7 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return saved(close.join(b, "b").join(a, "a").filter(common * (100 + percent) >= together * percent)
                      .select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{name}-links")
 
-    near = links(pairs, "leader")
+    near = links(compared, "leader")
     nodes = vertices.select(F.col("set_code").alias("v")).distinct()
     found = connected_components(nodes, near)
 
@@ -293,19 +300,26 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
         ends = placed.groupBy("signature").agg(*[f(F.struct("component", "set_code")).alias(end) for f, end in ((F.min, "low"), (F.max, "high"))])
         return placed.join(ends.filter("low.component < high.component"), "signature")
 
-    # Sets that share a signature but no component yet may still be similar.
-    apart = saved(unsettled(shared, found), "apart")
-    others = apart.select("set_code", "component", F.explode(F.array("low", "high")).alias("leader")).filter("component != leader.component")
-    pairs = saved(nearest(others.select("set_code", F.col("leader.set_code").alias("leader")).distinct()).join(pairs, ["a", "b"], "left_anti")
-                  .unionByName(pairs.withColumn("old", F.lit(True)), allowMissingColumns=True), "all-leader-pairs")
-    near = near.unionByName(links(pairs.filter("old is null").select("a", "b"), "component"))
-    found = connected_components(nodes, near)
-    apart = saved(unsettled(apart.select("signature", "set_code"), found).select("signature", "set_code", "component"), "still-apart")
+    # Sets that share a signature but no component yet may still be similar. Members of a group of near copies resemble
+    # some of its sets more than others, so each is compared with the nearest even and the nearest odd leader.
+    nearest = [F.min_by("leader", F.when(F.pmod("leader", F.lit(2)) == half, _short_sketches_apart())) for half in (0, 1)]
+    rows = shared
+    for step in (f"round-{n}" for n in range(ROUNDS)):
+        apart = saved(unsettled(rows, found), f"{step}-apart")
+        others = apart.select("set_code", "component", F.explode(F.array("low", "high")).alias("leader")).filter("component != leader.component")
+        others = others.select("set_code", F.col("leader.set_code").alias("leader")).distinct()
+        known = compared.select(F.col("a").alias("set_code"), F.col("b").alias("leader")).union(compared.select("b", "a"))
+        pairs = saved(with_leaders(others.join(known, ["set_code", "leader"], "left_anti"), *nearest), f"{step}-pairs")
+        compared = compared.unionByName(pairs)
+        near = near.unionByName(links(pairs, step))
+        found = connected_components(nodes, near)
+        rows = apart.select("signature", "set_code")
+    apart = saved(unsettled(rows, found).select("signature", "set_code", "component"), "still-apart")
     apart = apart.join(vertices.select(*traits, "sketch"), "set_code")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_code") < F.col("b.set_code"))
                                   & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent)
                                   & (_sketches_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
-            .select(F.col("a.set_code").alias("a"), F.col("b.set_code").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+            .select(F.col("a.set_code").alias("a"), F.col("b.set_code").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
     more = links(saved(rest, "other-pairs"), "other")
     if not more.isEmpty():
         found = connected_components(nodes, near.unionByName(more))

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import glob
 import collections
 import os
 import random
@@ -182,6 +183,20 @@ def test_edited_items_are_found(spark):
         assert {r.doc_id: [(x["item"], x.distance) for x in r.leaks] for r in rows} == {0: [("7", 0)], 1: [("7", 3)], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_near_copies_join_through_leaders_and_not_in_pairs(spark):
+    rng = random.Random(4)
+    base, texts = [f"w{i}" for i in range(300)], []
+    for n in range(150):
+        words = list(base)
+        for at in rng.sample(range(300), rng.choice([2, 3, 4])):
+            words[at] = f"x{n}-{at}"
+        texts.append(" ".join(words))
+    found = similarity_join.similar_documents(documents(spark, texts)).collect()
+    assert {r.component_id for r in found} == {min(r.doc_id for r in found)}
+    work = max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/similar-documents-*"), key=os.path.getmtime)
+    assert spark.read.parquet(f"{work}/other-pairs").count() < len(texts) / 4
+
+
 def test_page_text_without_furniture_and_template(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>Head &amp; more</h1><p>One <b>bo</b>ld<p>two"
             "<script>if (a<b) x()</script></article><footer>end</footer>")
