@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tenantcast.operators.relational import checked_broadcast
 from tenantcast.plans import feeds as layouts
 from tenantcast.plans import subscriptions as reports
 from tenantcast.runs.routing import ALL_TENANT_DATASETS
@@ -62,15 +63,15 @@ def dataset_builders(spark: SparkSession, source_dir: str, as_of, provider: str,
     }
 
 
-def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders: dict, staging_root: str,
-                   index: int) -> list[DataFrame]:
-    """Run one feed key's steps in order; a tenant's failure skips its later steps."""
+def _run_key_steps(spark: SparkSession, steps: list, builders: dict, staging_root: str, index: int) -> list[tuple]:
+    """Run one feed key's steps in order; a tenant's failure skips its later steps.
+
+    Each step has its ``files``, ``(tenant_id, destination)``. Returns ``(key, step, tenant, status, error)`` rows.
+    """
     outcomes, skip = [], set()
     for n, s in enumerate(steps):
-        requests = todo.filter((F.col("export_key") == s.export_key) & (F.col("step") == s.step))
-        targets = requests.select("tenant_id", "destination").distinct().collect()
-        tenants = {r.tenant_id for r in targets}
-        destinations = {r.tenant_id: r.destination for r in targets}
+        destinations = {f.tenant_id: f.destination for f in s.files}
+        tenants = set(destinations)
         runnable = sorted((t for t in tenants if t not in skip), key=lambda t: (t is None, t or 0))
         statuses: list[tuple] = [(t, "SKIPPED", "an earlier step failed") for t in tenants if t in skip]
         staging = f"{staging_root}/key-{index:03d}-step-{n:03d}"
@@ -92,11 +93,7 @@ def _run_key_steps(spark: SparkSession, todo: DataFrame, steps: list, builders:
         except Exception as error:  # the whole step failed for every tenant in it
             statuses += [(t, "ERROR", str(error)) for t in runnable]
         skip |= {t for t, status, _ in statuses if status != "SUCCESS"}
-        table = spark.createDataFrame(statuses, "tenant_id bigint, status string, error string")
-        joined = requests.join(table, requests["tenant_id"].eqNullSafe(table["tenant_id"]))
-        outcomes.append(joined.select(
-            "event_id", "record", requests["tenant_id"], "export_key", "step", "export_name", "destination",
-            "status", "error"))
+        outcomes += [(s.export_key, s.step, *status) for status in statuses]
     return outcomes
 
 
@@ -107,37 +104,39 @@ def feed_group(spark: SparkSession, source_dir: str, routed: DataFrame, as_of, s
 
     Different feed keys are independent and run as concurrent Spark jobs
     (``parallel_keys`` at a time); the steps of one key run in order. The
-    routed requests are read once per step, so callers usually persist them
-    for the duration of the run.
+    routed requests are read twice, however many steps there are: for the
+    files that are due and for the outcomes. Callers usually persist them.
     """
     cached: list[DataFrame] = []
     builders = dataset_builders(spark, source_dir, as_of, provider, cached)
-    outcomes = [routed.filter(F.col("route_status").isNotNull()).select(
-        "event_id", "record", "tenant_id", "export_key", "step", "export_name", "destination",
+    columns = ["event_id", "record", "tenant_id", "export_key", "step", "export_name", "destination"]
+    unrouted = routed.filter(F.col("route_status").isNotNull()).select(
+        *columns,
         F.when((F.col("route_status") == "ERROR") & (F.col("step") > 1), F.lit("SKIPPED"))
          .otherwise(F.col("route_status")).alias("status"),
         F.when(F.col("route_status") == "UNKNOWN_KEY",
                F.concat(F.lit("the catalog has no key "), F.coalesce("export_key", F.lit("null"))))
          .when(F.col("route_status") == "ERROR", F.lit("no tenant in request"))
-         .cast("string").alias("error"))]
+         .cast("string").alias("error"))
     todo = routed.filter(F.col("route_status").isNull())
-    # The routed steps: one row per catalog entry in use, a bounded list.
-    steps = (todo.select("export_key", "step", "export_name", "vendor", "dataset").distinct()
-             .orderBy("export_key", "step").collect())
+    # The files that are due: one row per catalog entry in use and tenant.
+    entry = ["export_key", "step", "export_name", "vendor", "dataset"]
+    due = (todo.groupBy(*entry, "tenant_id").agg(F.first("destination").alias("destination"))
+           .groupBy(*entry).agg(F.collect_list(F.struct("tenant_id", "destination")).alias("files")).collect())
     by_key: dict[str, list] = {}
-    for s in steps:
+    for s in sorted(due, key=lambda s: (s.export_key, s.step)):
         by_key.setdefault(s.export_key, []).append(s)
     with ThreadPoolExecutor(max_workers=max(1, parallel_keys)) as pool:
-        futures = [pool.submit(_run_key_steps, spark, todo, key_steps, builders, staging_root, i)
+        futures = [pool.submit(_run_key_steps, spark, key_steps, builders, staging_root, i)
                    for i, key_steps in enumerate(by_key.values())]
-        for future in futures:
-            outcomes.extend(future.result())
+        outcomes = [outcome for future in futures for outcome in future.result()]
     for frame in cached:
         frame.unpersist()
-    result = outcomes[0]
-    for part in outcomes[1:]:
-        result = result.unionByName(part)
-    return result
+    found = checked_broadcast(spark.createDataFrame(
+        outcomes, "of_key string, of_step int, of_tenant bigint, status string, error string"))
+    run = todo.join(found, (F.col("export_key") == F.col("of_key")) & (F.col("step") == F.col("of_step"))
+                    & F.col("tenant_id").eqNullSafe(F.col("of_tenant")))
+    return unrouted.unionByName(run.select(*columns, "status", "error"))
 
 
 def feed_row_counts(spark: SparkSession, source_dir: str, catalog: DataFrame, as_of,

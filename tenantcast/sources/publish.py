@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantcast.sources.delimited import write_delimited
+from tenantcast.sources.storage import move
 
 
 @dataclass(frozen=True)
@@ -33,30 +34,20 @@ def _fs(spark: SparkSession, path: str):
 
 
 def staged_tenants(spark: SparkSession, staging: str, key: str = "tenant_id") -> dict[int, dict[int, str]]:
-    """Tenant id -> file number -> staged file, from the staging folder's listing."""
-    _, root, fs, _ = _fs(spark, staging)
+    """Tenant id -> file number -> staged file, from the staging folder's listing.
+
+    Names alone are listed; on some storage, asking for blocks or permissions costs far more per file.
+    """
+    _, files, fs, _ = _fs(spark, f"{staging}/{key}=*/file_number=*/part-*")
     out: dict[int, dict[int, str]] = {}
-    found = fs.listFiles(root, True) if fs.exists(root) else None
-    while found is not None and found.hasNext():
-        path = found.next().getPath()
-        tenant = path.getParent().getParent().getName().removeprefix(f"{key}=")
-        if path.getName().startswith("part-") and tenant != "__HIVE_DEFAULT_PARTITION__":
-            number = int(path.getParent().getName().removeprefix("file_number="))
-            out.setdefault(int(tenant), {})[number] = path.toString()
+    for status in fs.globStatus(files) or []:
+        path = status.getPath().toString()
+        tenant, number = (folder.partition("=")[2] for folder in path.split("/")[-3:-1])
+        if tenant != "__HIVE_DEFAULT_PARTITION__":
+            out.setdefault(int(tenant), {})[int(number)] = path
     return out
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    jvm, src, fs, conf = _fs(spark, source)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(dst.getParent())
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = overwrite
-    context.rename(src, dst, options)
-
-
 def _empty(spark: SparkSession, target: str) -> None:
     """Put an empty file at ``target``, in place of an earlier one."""
     _, path, fs, _ = _fs(spark, target)
@@ -88,7 +79,7 @@ def publish_partitioned(spark: SparkSession, df: DataFrame, staging: str,
         moves += [(parts.get(n), name) for n, name in enumerate(names)]
         published += [Published(tenant, name) for name in names]
     with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(lambda m: _move(spark, *m) if m[0] else _empty(spark, m[1]), moves))
+        list(pool.map(lambda m: move(spark, *m) if m[0] else _empty(spark, m[1]), moves))
     remove_own(spark, staging)
     return published
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tenantcast.jobs import runs
 from tenantcast.plans.loads import undelivered_loads
-from tenantcast.runs.feeds import dataset_builders
+from tenantcast.runs.feeds import dataset_builders, feed_group
+from tenantcast.runs.routing import route_requests
+from tenantcast.runs.triggers import decode_triggers
 from tenantcast.schemas import CUSTOMER_BODY
 from tenantcast.sources.deliveries import current_parts
 
@@ -64,6 +66,19 @@ def test_failures_are_per_tenant_and_skip_later_steps(spark, scratch):
     assert open(crosswalk, newline="").read() == first
 
 
+def test_outcomes_read_the_requests_as_often_for_many_steps_as_for_one(spark, scratch):
+    _write_tables(spark, scratch, customers_for=[1, 2], map_for=[1])
+    events, catalog = (spark.read.parquet(f"{scratch}/{name}.parquet") for name in ("trigger_events", "export_catalog"))
+    sources = []
+    for steps in (catalog.filter("step = 1"), catalog):
+        routed = route_requests(decode_triggers(events), steps, "2026-12-15 12:00:00")
+        routed = routed.withColumn("destination", F.concat(F.lit(f"{scratch}/out/"), "destination")).persist()
+        outcomes = feed_group(spark, scratch, routed, "2026-12-15 12:00:00", f"{scratch}/staging")
+        sources.append(outcomes._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        assert outcomes.count() == 3 * steps.count()
+    assert sources[0] == sources[1]
+
+
 def test_unknown_keys_and_events_get_outcomes(spark, scratch):
     source = os.path.join(scratch, "tables")
     _write_tables(spark, source, customers_for=[1], map_for=[1])
