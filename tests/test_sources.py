@@ -12,6 +12,7 @@ import pytest
 
 from tenantcast.sources.jdbc import names_missing_database, quoted, scan_table, scan_tenants
 from tenantcast.sources.sql import sql_extract
+from tenantcast.sources.tables import read_table
 
 SCHEMA = "tenant_id bigint, customer_key string, data_load_date timestamp_ntz"
 
@@ -79,3 +80,10 @@ def test_a_missing_table_fails_the_scan(spark, scratch):
      .option("url", template.replace("{tenant_id}", "5") + ";create=true").option("dbtable", "other").save())
     with pytest.raises(Exception, match="(?i)customers"):
         scan_tenants(spark, template, "customers", [5])
+
+
+def test_wide_layouts_leave_no_method_too_large_to_compile(spark, tmp_path):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    spark.range(3).write.parquet(f"{tmp_path}/numbers.parquet")
+    assert read_table(spark, str(tmp_path), "numbers").count() == 3
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
