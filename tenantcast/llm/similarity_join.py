@@ -14,15 +14,15 @@ exactly. The signatures a set really needs are chosen by cost:
 
 Links are found in steps, so that no group of near copies is ever expanded into
 pairs: first every set is compared with two leaders per signature, then, in a few rounds, with those leaders of other
-components that look most like it, and only sets of still different components are compared with each other. Before any n-grams are read, a
-parity sketch rules pairs out: each n-gram flips one of 256 bits, so two sketches
-differ in no more bits than their sets differ in n-grams. Comparing whole groups takes a
-second sketch with at least a bit for each n-gram, which tells large sets apart as well as small ones.
+components that look most like it, and only sets of still different components are compared with each other. The
+rounds end as soon as they have nothing left to compare. Before any n-grams are read, parity sketches rule
+pairs out: each n-gram flips one bit, so two sketches differ in no more bits than their sets differ in n-grams. One
+of 256 bits is cheap to compare; another has at least a bit for each n-gram and tells large sets apart as well as small ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -43,9 +43,6 @@ FREQUENT = 4
 # Times that sets are compared with leaders of other components before all that are still apart meet.
 ROUNDS = 3
 
-# Bits of the sketch that candidates get besides the short one.
-WIDE_BITS = 8192
-
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -190,8 +187,9 @@ def _short_sketches_apart() -> Column:
 
 def _may_be_similar(percent: int) -> Column:
     """False for pairs of sets, a and b, that their sizes and sketches rule out."""
-    return (_short_sketches_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)) & (
-        F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+    most = (F.col("a.n") + F.col("b.n")) * (100 - percent)
+    return ((_short_sketches_apart() * (100 + percent) <= most) & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+            & (_sketches_apart() * (100 + percent) <= most))
 
 
 def _code(codes: np.ndarray) -> int:
@@ -234,7 +232,7 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     scheme = _frequent_signatures(texts.select("text"), texts.count(), percent, length)
     sets = saved(_describe_sets(texts, scheme, length, ["id", "text_key"]), "sets")
     identity = ["set_code", "set_check", "n"]
-    traits = ["set_code", "n", *PARITY]
+    traits = ["set_code", "n", *PARITY, "sketch"]
     # Equal sets are one vertex; one of their texts stands for them.
     vertices = saved(sets.filter("n > 0").groupBy(*identity, *PARITY)
                      .agg(F.min(F.struct("id", "text_key")).alias("own"), F.min("id").alias("low_id"), F.first("sketch").alias("sketch"))
@@ -257,43 +255,37 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     compared = saved(with_leaders(met, F.min("leader"), F.max("leader")), "leader-pairs")
 
-    def describe(pairs: DataFrame, value: Callable[[np.ndarray], np.ndarray]) -> tuple[DataFrame, DataFrame]:
-        """(set_code, value) of the sets in ``pairs``, named for either side. ``value`` turns a set into 64-bit numbers."""
-        wanted = pairs.select(F.col("a").alias("set_code")).union(pairs.select("b")).distinct()
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """Edges between the vertices of those pairs that are similar."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_code")).distinct()
         chosen = vertices.join(wanted, "set_code", "left_semi").select("id", "text_key")
         held = texts.join(checked_broadcast(chosen), texts["id"].eqNullSafe(chosen["id"]) & (texts["text_key"] == chosen["text_key"]))
 
         def setup():
             def compute(texts: pa.Array):
                 sets = [shingles(t, length) for t in texts.to_pylist()]
-                return [_code(s) for s in sets], pa.array([value(s).view(np.int64) for s in sets], pa.list_(pa.int64()))
+                return [_code(s) for s in sets], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
             return compute
 
         # An id with one text may have it in several rows.
-        found = map_texts(held.select(texts["text"]), "text", [], "set_code long, value array<long>", setup).dropDuplicates(["set_code"])
-        return tuple(found.select(F.col("set_code").alias(x), F.col("value").alias(f"value_{x}")) for x in "ab")
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """Edges between the vertices of those pairs that are similar."""
-        # A wide sketch sorts out large sets, so that n-grams travel for few pairs besides the similar ones.
-        a, b = describe(pairs, lambda s: _parity(s, WIDE_BITS))
-        apart = F.aggregate(F.zip_with("value_a", "value_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-        sizes = vertices.groupBy("set_code").agg(F.max("n").alias("n"))
-        close = saved(pairs.join(b, "b").join(a, "a").select("a", "b", apart.alias("apart"))
-                      .join(sizes.select(F.col("set_code").alias("a"), F.col("n").alias("n_a")), "a")
-                      .join(sizes.select(F.col("set_code").alias("b"), F.col("n").alias("n_b")), "b")
-                      .filter(F.col("apart") * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-                      .select("a", "b").distinct(), f"{name}-close")
-        a, b = describe(close, lambda s: s)
-        common = F.size(F.array_intersect("value_a", "value_b"))
-        together = F.size("value_a") + F.size("value_b")
-        return saved(close.join(b, "b").join(a, "a").filter(common * (100 + percent) >= together * percent)
+        found = map_texts(held.select(texts["text"]), "text", [], "set_code long, codes array<long>", setup).dropDuplicates(["set_code"])
+        a, b = (found.select(F.col("set_code").alias(x), F.col("codes").alias(f"codes_{x}")) for x in "ab")
+        common = F.size(F.array_intersect("codes_a", "codes_b"))
+        together = F.size("codes_a") + F.size("codes_b")
+        return saved(pairs.join(b, "b").join(a, "a").filter(common * (100 + percent) >= together * percent)
                      .select(F.col("a").alias("src"), F.col("b").alias("dst")), f"{name}-links")
 
     near = links(compared, "leader")
     nodes = vertices.select(F.col("set_code").alias("v")).distinct()
     found = connected_components(nodes, near)
 
+    def joined(found: DataFrame, more: DataFrame) -> DataFrame:
+        """Components after ``more`` links are added."""
+        if more.isEmpty():
+            return found
+        known = found.filter("v != component").select(F.col("v").alias("src"), F.col("component").alias("dst"))
+        return connected_components(nodes, known.unionByName(more))
+
     def unsettled(rows: DataFrame, found: DataFrame) -> DataFrame:
         """Rows of signatures that different components share, with a set of the lowest and of the highest one."""
         placed = rows.join(found.select(F.col("v").alias("set_code"), "component"), "set_code")
@@ -306,23 +298,23 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = shared
     for step in (f"round-{n}" for n in range(ROUNDS)):
         apart = saved(unsettled(rows, found), f"{step}-apart")
+        rows = apart.select("signature", "set_code")
         others = apart.select("set_code", "component", F.explode(F.array("low", "high")).alias("leader")).filter("component != leader.component")
         others = others.select("set_code", F.col("leader.set_code").alias("leader")).distinct()
         known = compared.select(F.col("a").alias("set_code"), F.col("b").alias("leader")).union(compared.select("b", "a"))
         pairs = saved(with_leaders(others.join(known, ["set_code", "leader"], "left_anti"), *nearest), f"{step}-pairs")
+        if pairs.isEmpty():  # every later round would find the same
+            break
         compared = compared.unionByName(pairs)
-        near = near.unionByName(links(pairs, step))
-        found = connected_components(nodes, near)
-        rows = apart.select("signature", "set_code")
+        found = joined(found, links(pairs, step))
     apart = saved(unsettled(rows, found).select("signature", "set_code", "component"), "still-apart")
-    apart = apart.join(vertices.select(*traits, "sketch"), "set_code")
+    apart = apart.join(vertices.select(*traits), "set_code")
     rest = (apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_code") < F.col("b.set_code"))
-                                  & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent)
-                                  & (_sketches_apart() * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)))
+                                  & (F.col("a.component") != F.col("b.component")) & _may_be_similar(percent))
             .select(F.col("a.set_code").alias("a"), F.col("b.set_code").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
-    more = links(saved(rest, "other-pairs"), "other")
-    if not more.isEmpty():
-        found = connected_components(nodes, near.unionByName(more))
+    rest = saved(rest, "other-pairs")
+    if not rest.isEmpty():
+        found = joined(found, links(rest, "other"))
     placed = vertices.join(found, F.col("set_code") == F.col("v")).select(*identity, "low_id", "component")
     lowest = placed.groupBy("component").agg(F.min("low_id").alias("component_id"))
     classes = placed.join(lowest, "component").select(*identity, "component_id")

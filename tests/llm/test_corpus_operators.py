@@ -197,6 +197,16 @@ def test_near_copies_join_through_leaders_and_not_in_pairs(spark):
     assert spark.read.parquet(f"{work}/other-pairs").count() < len(texts) / 4
 
 
+def test_comparing_ends_when_no_candidates_are_left(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(WORDS, k=60)) for _ in range(6)]
+    texts.append(texts[0] + " end")
+    found = similarity_join.similar_documents(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 6 for i in range(7)}
+    work = max(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/similar-documents-*"), key=os.path.getmtime)
+    assert os.path.exists(f"{work}/round-0-pairs") and not os.path.exists(f"{work}/round-1-apart")
+
+
 def test_page_text_without_furniture_and_template(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>Head &amp; more</h1><p>One <b>bo</b>ld<p>two"
             "<script>if (a<b) x()</script></article><footer>end</footer>")
